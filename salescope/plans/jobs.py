@@ -234,3 +234,90 @@ def customer_profile_current(spark, base_dir):
 
 def customer_profile_history(spark, base_dir):
     return profiles.customer_profile_history(read_table(spark, base_dir, "customer_profiles"))
+
+
+# Sources, sinks and SQL
+def _out(spark, name):
+    from salescope.session import work_dir
+    return work_dir(spark, name)
+
+
+def sales_table_register(spark, base_dir):
+    from salescope.sources.files import table_register
+    return table_register(spark, _sales(spark, base_dir), "retail_sales")
+
+
+def csv_write(spark, base_dir):
+    from salescope.sources.files import csv_load, csv_write as write
+    out = _out(spark, "csv_export")
+    write(_sales(spark, base_dir), out)
+    return csv_load(spark, out)
+
+
+def json_write(spark, base_dir):
+    from salescope.sources.files import json_load, json_write as write
+    out = _out(spark, "json_export")
+    write(_sales(spark, base_dir), out)
+    return json_load(spark, out)
+
+
+def parquet_write(spark, base_dir):
+    from salescope.sources.files import (EXPORT_SCHEMA_WITH_MONTH, parquet_load,
+                                         parquet_write as write)
+    out = _out(spark, "parquet_export")
+    write(_sales(spark, base_dir), out)
+    return parquet_load(spark, out, EXPORT_SCHEMA_WITH_MONTH)
+
+
+def sql_query(spark, base_dir):
+    from salescope.sources.sql import example_ad_hoc
+    _sales(spark, base_dir).createOrReplaceTempView("retail_sales")
+    return example_ad_hoc(spark)
+
+
+def saved_top_customers(spark, base_dir):
+    from salescope.sources import sql
+    return sql.saved_top_customers(spark, read_table(spark, base_dir, "pos_transactions"))
+
+
+def saved_monthly_sales(spark, base_dir):
+    from salescope.sources import sql
+    return sql.saved_monthly_sales(spark, read_table(spark, base_dir, "pos_transactions"))
+
+
+def _load_and_store(spark, base_dir, loader, name):
+    import logging
+    from salescope.sources.files import parquet_load
+    rows, quarantine = loader(read_table(spark, base_dir, "export_lines"))
+    out = _out(spark, name)
+    quarantine.write.mode("overwrite").parquet(out + "/quarantine")
+    rows.write.mode("overwrite").parquet(out + "/rows")
+    table = parquet_load(spark, out + "/rows")
+    log = logging.getLogger(__name__)
+    log.info("%s: %d rows, %d quarantined", name, table.count(),
+             parquet_load(spark, out + "/quarantine").count())
+    log.info("%s schema: %s", name, table.schema.simpleString())
+    return table
+
+
+def csv_export_load(spark, base_dir):
+    from salescope.sources.exports import csv_export_load as loader
+    return _load_and_store(spark, base_dir, loader, "csv_export_load")
+
+
+def jsonl_export_load(spark, base_dir):
+    from salescope.sources.exports import jsonl_export_load as loader
+    return _load_and_store(spark, base_dir, loader, "jsonl_export_load")
+
+
+def sales_incremental_load(spark, base_dir, batches: int = 4):
+    """Load all export files in about ``batches`` batches, stopping and
+    resuming halfway, and return the resulting sales table."""
+    from salescope.sources.incremental import incremental_load, loaded_rows
+    lines = read_table(spark, base_dir, "export_lines")
+    root = _out(spark, "sales_incremental")
+    n_files = lines.select("file_name").distinct().count()
+    per_batch = max(1, -(-n_files // batches))
+    incremental_load(spark, lines, root, per_batch, max_batches=batches // 2)
+    incremental_load(spark, lines, root, per_batch)
+    return loaded_rows(spark, root)
