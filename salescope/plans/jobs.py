@@ -321,3 +321,71 @@ def sales_incremental_load(spark, base_dir, batches: int = 4):
     incremental_load(spark, lines, root, per_batch, max_batches=batches // 2)
     incremental_load(spark, lines, root, per_batch)
     return loaded_rows(spark, root)
+
+
+# Streaming: the input table is read as a stream of Parquet files.
+def _payments(spark, base_dir):
+    from salescope.streaming.payments import payment_stream
+    return payment_stream(spark, base_dir, file_glob="pos_transactions.parquet")
+
+
+def _sales_stream(spark, base_dir):
+    from salescope.streaming.sales import sales_stream
+    return sales_stream(spark, base_dir, file_glob="retail_sales.parquet")
+
+
+def pos_stream_ingest(spark, base_dir):
+    from salescope.streaming import payments as p
+    root = _out(spark, "pos_ingest")
+    p.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/checkpoint")
+    return p.read_payments(spark, root + "/payments")
+
+
+def _ingested(spark, base_dir, root):
+    """Ingest the payment stream once; later stages stream from its table."""
+    from salescope.streaming import payments as p
+    p.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/ck_ingest")
+    return p.ingested_stream(spark, root + "/payments")
+
+
+def pos_daily_store_revenue_stream(spark, base_dir):
+    from salescope.streaming import payments as p
+    root = _out(spark, "pos_daily")
+    p.daily_store_revenue(_ingested(spark, base_dir, root), root + "/daily", root + "/ck_daily")
+    return p.read_daily_store_revenue(spark, root + "/daily")
+
+
+def pos_hourly_windows(spark, base_dir):
+    from salescope.streaming import payments as p
+    root = _out(spark, "pos_hourly")
+    p.hourly_windows(_ingested(spark, base_dir, root), root + "/hourly", root + "/ck_hourly")
+    return p.read_hourly_windows(spark, root + "/hourly")
+
+
+def pos_customer_running_spend(spark, base_dir):
+    from salescope.streaming import payments as p
+    root = _out(spark, "pos_customers")
+    p.customer_running_spend(_ingested(spark, base_dir, root), root + "/customers",
+                             root + "/ck_customers")
+    return p.read_customer_running_spend(spark, root + "/customers")
+
+
+def pos_late_arrivals(spark, base_dir):
+    from salescope.streaming import payments as p
+    root = _out(spark, "pos_late")
+    p.late_arrivals(_ingested(spark, base_dir, root), root + "/late", root + "/ck_late")
+    return p.read_late_arrivals(spark, root + "/late")
+
+
+def sales_current_monthly_stream(spark, base_dir):
+    from salescope.streaming import sales as s
+    root = _out(spark, "sales_monthly")
+    s.current_monthly(_sales_stream(spark, base_dir), root, root + "/checkpoint")
+    return s.read_current_monthly(spark, root)
+
+
+def customer_rfm_incremental(spark, base_dir):
+    from salescope.streaming import sales as s
+    root = _out(spark, "sales_rfm")
+    s.customer_rfm(_sales_stream(spark, base_dir), root, root + "/checkpoint")
+    return s.read_customer_rfm(spark, root)
