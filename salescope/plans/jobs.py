@@ -389,3 +389,38 @@ def customer_rfm_incremental(spark, base_dir):
     root = _out(spark, "sales_rfm")
     s.customer_rfm(_sales_stream(spark, base_dir), root, root + "/checkpoint")
     return s.read_customer_rfm(spark, root)
+
+
+# Models, sample data and the full report
+def customer_clusters(spark, base_dir):
+    from salescope.operators.models import customer_clusters as clusters
+    return clusters(_sales(spark, base_dir))
+
+
+def revenue_forecast(spark, base_dir):
+    from salescope.operators.models import revenue_forecast as forecast
+    return forecast(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
+
+
+def generate_sales(spark, base_dir, seed: int = 42):
+    """Generate as many rows as the sales table holds, from the margin
+    catalogue; write them as CSV and JSON and log a summary."""
+    import logging
+    from salescope.operators.generate import generate_sales as generate
+    from salescope.sources.files import csv_write as write_csv, json_write as write_json, parquet_load
+    n = _sales(spark, base_dir).count()
+    df = generate(spark, read_table(spark, base_dir, "category_margins"), n=n, seed=seed)
+    out = _out(spark, "generated_sales")
+    df.write.mode("overwrite").parquet(out + "/parquet")
+    generated = parquet_load(spark, out + "/parquet")
+    write_csv(generated, out + "/csv")
+    write_json(generated, out + "/json")
+    summary = overview.dataset_summary(generated).first()
+    logging.getLogger(__name__).info("generated sales: %s", summary.asDict())
+    return generated
+
+
+def retail_report_run(spark, base_dir):
+    from salescope.plans.report import run_report
+    return run_report(spark, _sales(spark, base_dir), read_table(spark, base_dir, "export_lines"),
+                      _out(spark, "retail_report"))
