@@ -1,0 +1,108 @@
+"""Each analysis equals its DuckDB reference statement over the same tables,
+on the small table with nulls, repeats and dirty values, and on sf0.001."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows
+from salescope.operators import (categories, customers, overview, profiles, profit, quality,
+                                 trends)
+from salescope.sources import files, sql as saved
+from salescope.sources.tables import read_table
+
+S = "retail_sales"
+CASES = {
+    "overview_stats": (overview.overview_stats, [S]),
+    "category_breakdown": (overview.category_breakdown, [S]),
+    "gender_breakdown": (overview.gender_breakdown, [S]),
+    "top_customers": (overview.top_customers, [S]),
+    "dataset_summary": (overview.dataset_summary, [S]),
+    "value_counts": (overview.value_counts, [S]),
+    "top_categories": (overview.top_categories, [S]),
+    "filter_transactions": (overview.filter_transactions, [S]),
+    "monthly_trend": (trends.monthly_trend, [S]),
+    "weekday_trend": (trends.weekday_trend, [S]),
+    "hourly_trend": (trends.hourly_trend, [S]),
+    "daily_growth": (trends.daily_growth, [S]),
+    "daily_growth_filled": (trends.daily_growth_filled, [S]),
+    "period_sales": (trends.period_sales, [S]),
+    "seasonal_trends": (trends.seasonal_trends, [S]),
+    "category_month_revenue": (trends.category_month_revenue, [S]),
+    "weekday_hour_heatmap": (trends.weekday_hour_heatmap, [S]),
+    "category_detail": (categories.category_detail, [S]),
+    "category_prices": (categories.category_prices, [S]),
+    "cross_sell": (categories.cross_sell, [S]),
+    "category_pair_affinity": (categories.category_pair_affinity, [S]),
+    "product_popularity": (categories.product_popularity, [S, "products"]),
+    "refund_summary": (categories.refund_summary, [S]),
+    "demographic_segments": (customers.demographic_segments, [S]),
+    "rfm_customer_scores": (customers.rfm_customer_scores, [S]),
+    "rfm_segments": (customers.rfm_segments, [S]),
+    "customer_lifetime_value": (customers.customer_lifetime_value, [S]),
+    "value_segments": (customers.value_segments, [S]),
+    "rfm_segment_migration": (customers.rfm_segment_migration, [S]),
+    "cohort_retention": (customers.cohort_retention, [S]),
+    "new_vs_returning_monthly": (customers.new_vs_returning_monthly, [S]),
+    "geographic_sales": (customers.geographic_sales, [S, "customer_profiles"]),
+    "city_category_profit": (customers.city_category_profit, [S, "customer_profiles"]),
+    "customer_360": (customers.customer_360, [S, "customer_profiles"]),
+    "headline_insights": (customers.headline_insights, [S]),
+    "profit_overall": (profit.profit_overall, [S]),
+    "profit_by_category": (profit.profit_by_category, [S]),
+    "profit_by_month": (profit.profit_by_month, [S]),
+    "top_products": (profit.top_products, [S]),
+    "profit_by_segment": (profit.profit_by_segment, [S]),
+    "product_profitability": (profit.product_profitability, [S, "products"]),
+    "sales_current_rows": (quality.sales_current_rows, [S]),
+    "sales_conform": (quality.sales_conform, [S, "products"]),
+    "sales_validation": (quality.sales_validation, [S, "category_margins"]),
+    "apply_costs": (quality.apply_costs, [S, "category_margins"]),
+    "sales_load_lateness": (quality.sales_load_lateness, [S]),
+    "customer_profile_current": (profiles.customer_profile_current, ["customer_profiles"]),
+    "customer_profile_history": (profiles.customer_profile_history, ["customer_profiles"]),
+}
+SQL = {name: getattr(mod, name.upper() + "_SQL") for name, mod in [
+    (n, __import__(fn.__module__, fromlist=["x"])) for n, (fn, _) in CASES.items()]}
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, dataset):
+    from conftest import data_root
+    import os
+    base = os.path.join(data_root(), dataset)
+    fn, tables = CASES[name]
+    df = fn(*[read_table(spark, base, t) for t in tables])
+    assert_same_rows(df, SQL[name], base)
+
+
+@pytest.mark.parametrize("dataset", ["odd"])
+def test_saved_queries(spark, odd, dataset):
+    payments = read_table(spark, odd, "pos_transactions")
+    assert_same_rows(saved.saved_top_customers(spark, payments),
+                     saved.SAVED_TOP_CUSTOMERS_DUCKDB_SQL, odd, ordered=True)
+    assert_same_rows(saved.saved_monthly_sales(spark, payments),
+                     saved.SAVED_MONTHLY_SALES_DUCKDB_SQL, odd, ordered=True)
+
+
+def test_table_register_reports_schema(spark, odd):
+    sales = read_table(spark, odd, "retail_sales")
+    report = files.table_register(spark, sales, "retail_sales_test")
+    assert_same_rows(report, files._register_report_sql(sales.schema, "retail_sales"), odd)
+    # Registering again replaces the table.
+    files.table_register(spark, sales.limit(3), "retail_sales_test")
+    assert spark.table("retail_sales_test").count() == 3
+
+
+def test_ordered_results_follow_their_sort(spark, odd):
+    sales = read_table(spark, odd, "retail_sales")
+    for fn, sql in [(overview.category_breakdown, overview.CATEGORY_BREAKDOWN_SQL),
+                    (overview.top_customers, overview.TOP_CUSTOMERS_SQL),
+                    (trends.monthly_trend, trends.MONTHLY_TREND_SQL),
+                    (trends.daily_growth, trends.DAILY_GROWTH_SQL),
+                    (customers.rfm_segments, customers.RFM_SEGMENTS_SQL),
+                    (profit.profit_by_category, profit.PROFIT_BY_CATEGORY_SQL),
+                    (profit.top_products, profit.TOP_PRODUCTS_SQL),
+                    (overview.top_categories, overview.TOP_CATEGORIES_SQL)]:
+        assert_same_rows(fn(sales), sql, odd, ordered=True)
