@@ -472,22 +472,26 @@ def headline_insights(sales: DataFrame, as_of: str | dt.date | None = AS_OF) ->
 
 
 # Months whose estimate falls below this are recounted exactly; above it the
-# sketch's relative error (0.5 % standard error) stays far inside 3 %.
+# sketch's relative standard error (about 0.4 % at lg_k 16) stays far inside 3 %.
 EXACT_BELOW = 1000
+SKETCH_LG_K = 16
 
 
-def approx_monthly_customers(sales: DataFrame, rsd: float = 0.005,
+def approx_monthly_customers(sales: DataFrame, lg_k: int = SKETCH_LG_K,
                              exact_below: int = EXACT_BELOW) -> DataFrame:
     """Rows and an estimate of distinct customers per month.
 
-    A HyperLogLog++ sketch per month is merged map-side, so customer ids are
-    never shuffled.  Months whose estimate is small are recounted exactly in a
-    second, filtered pass; they are small by definition, so the pass is cheap.
-    The list of such months is bounded by the calendar and is broadcast.
+    A HyperLogLog sketch (Apache DataSketches, a compact binary buffer) per
+    month is built in each task and merged, so customer ids are never
+    shuffled.  Months whose estimate is small are recounted exactly in a
+    second, filtered pass; they are small by definition, so the pass is
+    cheap.  The list of such months is bounded by the calendar and is
+    broadcast.
     """
     rows = sales.where(F.col("sale_date").isNotNull()).withColumn("month", month_key("sale_date"))
-    est = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
-                                    F.approx_count_distinct("customer_id", rsd).alias("est"))
+    est = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("est"))
     small = est.where(F.col("est") < exact_below).select("month")
     exact = (rows.join(F.broadcast(small), "month", "left_semi")
              .groupBy("month").agg(F.count_distinct("customer_id").alias("exact")))
