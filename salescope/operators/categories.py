@@ -141,32 +141,37 @@ def category_pair_affinity(sales: DataFrame) -> DataFrame:
     lift.
 
     Customers are first collapsed to their category set and identical sets
-    are counted together, so pairs are generated once per distinct set (the
-    set size is bounded by the category list), weighted by how many
-    customers hold it; no pairs are emitted per customer or per sale row.
+    are counted together.  Each distinct set then emits its pairs (a, b) with
+    a <= b, weighted by the customers holding it: the diagonal (a, a) counts
+    the buyers of a, and one (NULL, NULL) cell counts all customers.  A single
+    aggregation gives every figure; the set size is bounded by the category
+    list, and the windows run over the resulting cells (at most one per pair
+    of categories), never over customers or sale rows.
     """
     kept = sales.where(F.col("customer_id").isNotNull() & F.col("category").isNotNull())
     sets = (customer_category_sets(kept)
             .groupBy("cats").agg(F.count(F.lit(1)).alias("holders")))
-    n_customers = sets.agg(F.sum("holders")).scalar()
-    singles = (sets.select(F.explode("cats").alias("category"), "holders")
-               .groupBy("category").agg(F.sum("holders").alias("buyers")))
-    pair_expr = F.flatten(F.transform(
+    upper = F.flatten(F.transform(
         "cats", lambda x, i: F.transform(
-            F.slice("cats", i + 2, F.greatest(F.size("cats") - i - 1, F.lit(0))),
-            lambda y: F.struct(x.alias("category_a"), y.alias("category_b")))))
-    pairs = (sets.where(F.size("cats") >= 2)
-             .select(F.explode(pair_expr).alias("p"), "holders")
-             .groupBy(F.col("p.category_a").alias("category_a"),
-                      F.col("p.category_b").alias("category_b"))
-             .agg(F.sum("holders").alias("pair_customers")))
-    sa = singles.select(F.col("category").alias("category_a"), F.col("buyers").alias("buyers_a"))
-    sb = singles.select(F.col("category").alias("category_b"), F.col("buyers").alias("buyers_b"))
-    n = n_customers.cast("double")
-    support = F.col("pair_customers") / n
-    lift = support / ((F.col("buyers_a") / n) * (F.col("buyers_b") / n))
-    return (pairs.join(F.broadcast(sa), "category_a").join(F.broadcast(sb), "category_b")
-            .select("category_a", "category_b", F.col("pair_customers").cast("long"),
+            F.slice("cats", i + 1, F.size("cats") - i),
+            lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    total = F.array(F.struct(F.lit(None).cast("string").alias("a"),
+                             F.lit(None).cast("string").alias("b")))
+    cells = (sets.select(F.explode(F.concat(upper, total)).alias("p"), "holders")
+             .groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"))
+             .agg(F.sum("holders").alias("customers")))
+    diag = F.when(F.col("category_a") == F.col("category_b"), F.col("customers"))
+    n = F.max(F.when(F.col("category_a").isNull(), F.col("customers"))) \
+        .over(Window.partitionBy()).cast("double")
+    wide = cells.select(
+        "category_a", "category_b", "customers", n.alias("n"),
+        F.max(diag).over(Window.partitionBy("category_a")).alias("buyers_a"),
+        F.max(diag).over(Window.partitionBy("category_b")).alias("buyers_b"))
+    support = F.col("customers") / F.col("n")
+    lift = support / ((F.col("buyers_a") / F.col("n")) * (F.col("buyers_b") / F.col("n")))
+    return (wide.where(F.col("category_a") < F.col("category_b"))
+            .select("category_a", "category_b",
+                    F.col("customers").cast("long").alias("pair_customers"),
                     support.alias("support"), lift.alias("lift")))
 
 

@@ -19,6 +19,7 @@ from salescope.functions.dates import month_index, month_key
 from salescope.functions.money import (MONEY_SUM_SQL, PROFIT_CENTS_SQL, cents, from_cents,
                                        pct, profit_cents)
 from salescope.operators.profiles import current_cities, current_contacts
+from salescope.session import checkpoint_root
 
 AS_OF = "2024-12-31"
 _CENTS = "CAST(floor(total_sale * 100 + 0.5) AS BIGINT)"
@@ -348,17 +349,18 @@ def geographic_sales(sales: DataFrame, profiles: DataFrame) -> DataFrame:
     customer's current profile (normalized: NFC, trimmed, lower case).
 
     Sales are rolled up per customer first, so the join to the profiles is
-    one row per customer on each side and the hot guest card is one row."""
+    one row per customer on each side and the hot guest card is one row.
+    The share's total is a window over the city rows, whose number is bounded
+    by geography."""
     c = (sales.groupBy("customer_id")
          .agg(F.count(F.lit(1)).alias("n"), F.sum(cents("total_sale")).alias("s")))
     j = c.join(current_cities(profiles), "customer_id", "left")
     g = (j.groupBy("city")
          .agg(F.sum("n").cast("long").alias("transactions"),
               F.count("customer_id").alias("buyers"), F.sum("s").alias("s")))
-    total = g.agg(F.sum("s")).scalar()
+    total = F.sum("s").over(Window.partitionBy()).cast("double")
     return (g.select("city", "transactions", "buyers", from_cents("s").alias("revenue"),
-                     F.try_divide(F.col("s").cast("double"),
-                                  F.nullif(total.cast("double"), F.lit(0.0)))
+                     F.try_divide(F.col("s").cast("double"), F.nullif(total, F.lit(0.0)))
                      .alias("revenue_share"))
             .orderBy(F.desc_nulls_last("revenue")))
 
@@ -421,16 +423,25 @@ def customer_360(sales: DataFrame, profiles: DataFrame,
     """One row per profiled customer: normalized city and email, signup date,
     purchase totals, last purchase, RFM segment, value segment and favourite
     category (largest spend, ties by name).  Sales of customers without a
-    profile are ignored."""
-    known = sales.where(F.col("customer_id").isNotNull())
-    scored = score_customers(customer_rollup(known), as_of)
-    fav = (known.where(F.col("category").isNotNull())
-           .groupBy("customer_id", "category").agg(F.sum(cents("total_sale")).alias("c"))
-           .groupBy("customer_id")
-           .agg(F.min_by("category", F.struct(-F.col("c"), F.col("category")))
-                .alias("top_category")))
+    profile are ignored.
+
+    The sales are scanned once, rolled up per (customer, category); customer
+    totals and the favourite category both come from that rollup.
+    """
+    cc = (sales.where(F.col("customer_id").isNotNull())
+          .groupBy("customer_id", "category")
+          .agg(F.count(F.lit(1)).alias("n"), F.sum(cents("total_sale")).alias("c"),
+               F.max("sale_date").alias("last")))
+    per_customer = (cc.groupBy("customer_id")
+                    .agg(F.sum("n").cast("long").alias("frequency"),
+                         F.sum("c").alias("monetary_cents"),
+                         F.max("last").alias("last_date"),
+                         F.min_by("category", F.when(F.col("category").isNotNull(),
+                                                     F.struct(-F.col("c"), F.col("category"))))
+                         .alias("top_category")))
+    scored = score_customers(per_customer, as_of)
     base = current_contacts(profiles)
-    j = base.join(scored, "customer_id", "left").join(fav, "customer_id", "left")
+    j = base.join(scored, "customer_id", "left")
     has_sales = F.col("frequency").isNotNull()
     return j.select(
         "customer_id", "city", "email", "signup_date",
@@ -489,9 +500,11 @@ def approx_monthly_customers(sales: DataFrame, lg_k: int = SKETCH_LG_K,
     broadcast.
     """
     rows = sales.where(F.col("sale_date").isNotNull()).withColumn("month", month_key("sale_date"))
+    checkpoint_root(sales.sparkSession)
+    # One row per month: checkpointed so the sketch pass runs once.
     est = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("est")).checkpoint()
     small = est.where(F.col("est") < exact_below).select("month")
     exact = (rows.join(F.broadcast(small), "month", "left_semi")
              .groupBy("month").agg(F.count_distinct("customer_id").alias("exact")))

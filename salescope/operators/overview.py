@@ -107,29 +107,26 @@ SELECT * FROM c ORDER BY total_spent DESC, customer_id ASC NULLS LAST LIMIT 10
 def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest total spend.
 
-    Ranking needs only sums and counts, so the first pass is a plain hash
-    aggregation.  The category lists are built afterwards for the k winners
-    alone: their ids (k rows) are broadcast and the scan is filtered by them,
-    instead of collecting a set for every customer.
+    Ranking needs only sums, so the first pass is a plain hash aggregation
+    whose top k ids (k rows) are broadcast.  A second pass over the rows of
+    those k customers alone computes their figures and category lists, so a
+    set of categories is never collected for other customers.
     """
-    totals = (sales.groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("transaction_count"),
-                   F.sum(cents("total_sale")).alias("spent_cents")))
-    top = (totals.orderBy(F.desc_nulls_last("spent_cents"), F.asc_nulls_last("customer_id"))
-           .limit(k))
-    lists = (sales.join(F.broadcast(top.select("customer_id")),
-                        sales["customer_id"].eqNullSafe(top["customer_id"]), "left_semi")
-             .groupBy("customer_id")
-             .agg(F.array_sort(F.collect_set("category")).alias("cats")))
-    joined = top.join(F.broadcast(lists), top["customer_id"].eqNullSafe(lists["customer_id"]),
-                      "left")
+    order = [F.desc_nulls_last("spent_cents"), F.asc_nulls_last("customer_id")]
+    top_ids = (sales.groupBy("customer_id")
+               .agg(F.sum(cents("total_sale")).alias("spent_cents"))
+               .orderBy(*order).limit(k).select("customer_id"))
+    rows = sales.join(F.broadcast(top_ids), sales["customer_id"].eqNullSafe(top_ids["customer_id"]),
+                      "left_semi")
+    g = (rows.groupBy("customer_id")
+         .agg(F.count(F.lit(1)).alias("transaction_count"),
+              F.sum(cents("total_sale")).alias("spent_cents"),
+              F.array_sort(F.collect_set("category")).alias("cats")))
     spent = from_cents("spent_cents")
-    return (joined.select(
-        top["customer_id"], "transaction_count",
-        spent.alias("total_spent"),
-        (spent / F.col("transaction_count")).alias("avg_per_transaction"),
-        F.nullif(F.array_join("cats", ", "), F.lit("")).alias("categories_bought"))
-        .orderBy(F.desc_nulls_last("total_spent"), F.asc_nulls_last("customer_id")))
+    return (g.orderBy(*order)
+            .select("customer_id", "transaction_count", spent.alias("total_spent"),
+                    (spent / F.col("transaction_count")).alias("avg_per_transaction"),
+                    F.nullif(F.array_join("cats", ", "), F.lit("")).alias("categories_bought")))
 
 
 DATASET_SUMMARY_SQL = f"""

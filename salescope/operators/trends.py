@@ -129,16 +129,24 @@ FROM f ORDER BY sale_date
 def daily_growth_filled(sales: DataFrame, window: int = 7) -> DataFrame:
     """Daily revenue on a gap-free calendar from the first to the last sale
     date: missing days count 0, so the trailing average is a true
-    ``window``-day average and the lag a true ``window``-day lag."""
+    ``window``-day average and the lag a true ``window``-day lag.
+
+    One pass: the day rows learn the first and last date from a window over
+    the (calendar-bounded) day rows, the first day also emits a zero row for
+    every date of the span, and a second aggregation merges them.
+    """
     daily = _daily(sales.where(F.col("sale_date").isNotNull()))
-    spine = (daily.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
-             .where(F.col("lo").isNotNull())
-             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
-                     .alias("sale_date")))
-    filled = (spine.join(daily, "sale_date", "left")
-              .select("sale_date", F.coalesce("cents", F.lit(0)).alias("cents"),
-                      F.coalesce("daily_transactions", F.lit(0)).cast("long")
-                      .alias("daily_transactions")))
+    span = Window.partitionBy()
+    d = daily.select("*", F.min("sale_date").over(span).alias("lo"),
+                     F.max("sale_date").over(span).alias("hi"))
+    dates = F.when(F.col("sale_date") == F.col("lo"),
+                   F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).otherwise(F.array("sale_date"))
+    e = d.select(F.explode(dates).alias("day"), "sale_date", "cents", "daily_transactions")
+    own = F.col("day") == F.col("sale_date")
+    filled = (e.groupBy(F.col("day").alias("sale_date"))
+              .agg(F.sum(F.when(own, F.col("cents")).otherwise(F.lit(0))).alias("cents"),
+                   F.sum(F.when(own, F.col("daily_transactions")).otherwise(F.lit(0)))
+                   .cast("long").alias("daily_transactions")))
     w = Window.orderBy("sale_date")
     return (filled.select(
         "sale_date", from_cents("cents").alias("daily_revenue"), "daily_transactions",
