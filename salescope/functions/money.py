@@ -55,7 +55,7 @@ def pct(part: Column, whole: Column) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-# The same rules in DuckDB SQL, used by the reference queries of the tests.
+# The same rules in DuckDB SQL, for the check statements that the tests compare against.
 CENTS_SQL = "CAST(floor({c} * 100 + 0.5) AS BIGINT)"
 MONEY_SUM_SQL = "(CAST(sum(CAST(floor({c} * 100 + 0.5) AS BIGINT)) AS DOUBLE) / 100.0)"
 MONEY_MEAN_SQL = "(" + MONEY_SUM_SQL + " / nullif(count({c}), 0))"

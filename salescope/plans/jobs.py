@@ -9,6 +9,7 @@ cluster's shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.operators import (categories, customers, overview, profiles, profit, quality,
                                  trends)
@@ -262,10 +263,14 @@ def json_write(spark, base_dir):
 
 
 def parquet_write(spark, base_dir):
+    """Export by month into a new folder of this run, then export again over
+    it: the second export replaces the first as a whole."""
     from salescope.sources.files import (EXPORT_SCHEMA_WITH_MONTH, parquet_load,
                                          parquet_write as write)
     out = _out(spark, "parquet_export")
-    write(_sales(spark, base_dir), out)
+    sales = _sales(spark, base_dir)
+    write(sales.where(F.col("sale_date").isNotNull()).limit(1), out)
+    write(sales, out, mode="overwrite")
     return parquet_load(spark, out, EXPORT_SCHEMA_WITH_MONTH)
 
 
@@ -290,8 +295,8 @@ def _load_and_store(spark, base_dir, loader, name):
     from salescope.sources.files import parquet_load
     rows, quarantine = loader(read_table(spark, base_dir, "export_lines"))
     out = _out(spark, name)
-    quarantine.write.mode("overwrite").parquet(out + "/quarantine")
-    rows.write.mode("overwrite").parquet(out + "/rows")
+    quarantine.write.parquet(out + "/quarantine")
+    rows.write.parquet(out + "/rows")
     table = parquet_load(spark, out + "/rows")
     log = logging.getLogger(__name__)
     log.info("%s: %d rows, %d quarantined", name, table.count(),
@@ -411,7 +416,7 @@ def generate_sales(spark, base_dir, seed: int = 42):
     n = _sales(spark, base_dir).count()
     df = generate(spark, read_table(spark, base_dir, "category_margins"), n=n, seed=seed)
     out = _out(spark, "generated_sales")
-    df.write.mode("overwrite").parquet(out + "/parquet")
+    df.write.parquet(out + "/parquet")
     generated = parquet_load(spark, out + "/parquet")
     write_csv(generated, out + "/csv")
     write_json(generated, out + "/json")

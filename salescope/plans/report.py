@@ -91,24 +91,25 @@ def text_report(sales: DataFrame, as_of: str = customers.AS_OF) -> list[str]:
 
 def run_report(spark: SparkSession, sales: DataFrame, export_lines: DataFrame, out_dir: str,
                as_of: str = customers.AS_OF) -> DataFrame:
-    """Run everything and write it below ``out_dir``; returns one row per
-    written table: name, rows and path."""
+    """Run everything and write it below ``out_dir``, which must not hold
+    earlier results (nothing is overwritten); returns one row per written
+    table: name, rows and path."""
     combined, quarantine = with_exports(sales, export_lines)
     combined = combined.persist()
     written = []
     try:
         q_path = os.path.join(out_dir, "export_quarantine")
-        quarantine.write.mode("overwrite").parquet(q_path)
+        quarantine.write.parquet(q_path)
         written.append(("export_quarantine", spark.read.parquet(q_path).count(), q_path))
         for name, df in analyses(combined, as_of).items():
             path = os.path.join(out_dir, "tables", name)
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             written.append((name, spark.read.parquet(path).count(), path))
             log.info("wrote %s", path)
         report_path = os.path.join(out_dir, "report")
         lines = text_report(combined, as_of)
         (spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
-         .write.mode("overwrite").text(report_path))
+         .write.text(report_path))
         written.append(("text_report", len(lines), report_path))
     finally:
         combined.unpersist()

@@ -1,4 +1,4 @@
-"""Each analysis equals its DuckDB reference statement over the same tables,
+"""Each analysis equals its DuckDB check statement over the same tables,
 on the small table with nulls, repeats and dirty values, and on sf0.001."""
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ SQL = {name: getattr(mod, name.upper() + "_SQL") for name, mod in [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_duckdb_statement(spark, name, dataset):
     from conftest import data_root
     import os
     base = os.path.join(data_root(), dataset)

@@ -1,5 +1,5 @@
 """The seeded generator: same rows for any partitioning, right ranges and
-distributions (judged statistically on 40,000 rows)."""
+distributions (checked statistically on 40,000 rows)."""
 
 from __future__ import annotations
 
