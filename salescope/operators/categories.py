@@ -228,3 +228,50 @@ def refund_summary(sales: DataFrame) -> DataFrame:
         F.coalesce(from_cents(F.sum(F.when(refund, F.abs(cents("total_sale"))))), F.lit(0.0))
         .alias("refund_amount"))
     return g.withColumn("refund_rate", F.col("refund_rows") / F.col("rows"))
+
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH pm AS (SELECT product_id, strftime(sale_date, '%Y-%m') AS month, price_per_unit, count(*) AS n
+            FROM retail_sales
+            WHERE product_id IS NOT NULL AND sale_date IS NOT NULL AND quantity > 0
+              AND price_per_unit > 0
+            GROUP BY 1, 2, 3),
+     mode AS (SELECT product_id, month, arg_max(price_per_unit, (n, -price_per_unit)) AS price,
+                     sum(n) AS sales
+              FROM pm GROUP BY 1, 2),
+     ch AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY month) AS previous_price
+            FROM mode)
+SELECT ch.product_id, ch.month, ch.previous_price, ch.price, ch.sales,
+       (ch.price - ch.previous_price) / ch.previous_price * 100 AS change_pct, p.list_price
+FROM ch LEFT JOIN products p USING (product_id)
+WHERE ch.previous_price IS NOT NULL AND ch.price <> ch.previous_price
+"""
+
+
+def product_price_changes(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Months in which a product's usual selling price moved.
+
+    A product's price in a month is the unit price most of its paid sales
+    used that month (ties to the lower price); refunds and free items are
+    left out.  One row per product and month whose price differs from the
+    previous month with sales: previous_price, price, sales that month,
+    change_pct and the catalogue list price.  The window runs per product
+    over its months, at most one row per calendar month.
+    """
+    paid = sales.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull()
+                       & (F.col("quantity") > 0) & (F.col("price_per_unit") > 0))
+    pm = (paid.groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month"),
+                       "price_per_unit")
+          .agg(F.count(F.lit(1)).alias("n")))
+    mode = (pm.groupBy("product_id", "month")
+            .agg(F.max_by("price_per_unit", F.struct("n", -F.col("price_per_unit")))
+                 .alias("price"), F.sum("n").alias("sales")))
+    prev = F.lag("price").over(Window.partitionBy("product_id").orderBy("month"))
+    ch = mode.withColumn("previous_price", prev)
+    cat = bounded_broadcast(products.select("product_id", "list_price"))
+    return (ch.where(F.col("previous_price").isNotNull()
+                     & (F.col("price") != F.col("previous_price")))
+            .join(cat, "product_id", "left")
+            .select("product_id", "month", "previous_price", "price", "sales",
+                    ((F.col("price") - F.col("previous_price")) / F.col("previous_price") * 100)
+                    .alias("change_pct"), "list_price"))

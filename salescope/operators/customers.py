@@ -527,3 +527,40 @@ def heavy_hitter_customers(sales: DataFrame, share: float = 0.01) -> DataFrame:
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows")))
     return (counts.where(F.col("rows") > n * share)
             .select("customer_id", F.col("rows").cast("double").alias("estimated_rows")))
+
+
+CUSTOMER_PURCHASE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, sale_date FROM retail_sales
+           WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+     g AS (SELECT customer_id, sale_date,
+                  date_diff('day', lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date),
+                            sale_date) AS gap FROM d)
+SELECT customer_id, count(*) AS purchase_days, min(sale_date) AS first_purchase,
+       max(sale_date) AS last_purchase, CAST(avg(gap) AS DOUBLE) AS mean_gap_days,
+       CAST(max(gap) AS BIGINT) AS max_gap_days,
+       CAST(date_diff('day', max(sale_date), DATE '{AS_OF}') AS BIGINT) AS days_since_last
+FROM g GROUP BY customer_id
+"""
+
+
+def customer_purchase_gaps(sales: DataFrame, as_of: str | dt.date | None = AS_OF) -> DataFrame:
+    """Per known customer: purchase days, first and last purchase, mean and
+    longest gap in days between consecutive purchase days, and days since
+    the last purchase (at ``as_of``), for churn warnings.
+
+    Sales are first reduced to distinct (customer, day) pairs with partial
+    aggregation, so the window per customer holds at most one row per
+    calendar day, however many sales the customer has."""
+    d = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+         .select("customer_id", "sale_date").distinct())
+    gap = F.datediff("sale_date", F.lag("sale_date").over(
+        Window.partitionBy("customer_id").orderBy("sale_date")))
+    g = d.withColumn("gap", gap)
+    return (g.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("purchase_days"),
+                 F.min("sale_date").alias("first_purchase"),
+                 F.max("sale_date").alias("last_purchase"),
+                 F.avg("gap").alias("mean_gap_days"),
+                 F.max("gap").cast("long").alias("max_gap_days"))
+            .withColumn("days_since_last",
+                        F.datediff(_date(as_of), F.col("last_purchase")).cast("long")))

@@ -16,8 +16,10 @@ SELECT customer_id, email, city, gender, age, signup_date, updated_at FROM (
 """
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the largest ``order_col``.
+def latest_per_key(df: DataFrame, key: str | list[str], order_col: str,
+                   earliest: bool = False) -> DataFrame:
+    """One row per key: the row with the largest ``order_col`` (the smallest
+    with ``earliest=True``).
 
     ``row_number() ... = 1`` lets Spark insert a per-task group limit before
     the shuffle, so repeated copies of a key are dropped map-side.  Rows tied
@@ -25,7 +27,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     not matter.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = F.col(order_col).asc() if earliest else F.col(order_col).desc()
+    w = Window.partitionBy(*keys).orderBy(order)
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 

@@ -429,3 +429,18 @@ def retail_report_run(spark, base_dir):
     from salescope.plans.report import run_report
     return run_report(spark, _sales(spark, base_dir), read_table(spark, base_dir, "export_lines"),
                       _out(spark, "retail_report"))
+
+
+# Further analyses
+def payment_method_mix(spark, base_dir):
+    from salescope.operators.payments import payment_method_mix as mix
+    return mix(read_table(spark, base_dir, "pos_transactions"))
+
+
+def customer_purchase_gaps(spark, base_dir):
+    return customers.customer_purchase_gaps(_sales(spark, base_dir))
+
+
+def product_price_changes(spark, base_dir):
+    return categories.product_price_changes(_sales(spark, base_dir),
+                                            read_table(spark, base_dir, "products"))

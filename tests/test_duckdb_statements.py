@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from salescope.operators import (categories, customers, overview, profiles, profit, quality,
-                                 trends)
+from salescope.operators import (categories, customers, overview, payments, profiles, profit,
+                                 quality, trends)
 from salescope.sources import files, sql as saved
 from salescope.sources.tables import read_table
 
@@ -61,6 +61,9 @@ CASES = {
     "sales_load_lateness": (quality.sales_load_lateness, [S]),
     "customer_profile_current": (profiles.customer_profile_current, ["customer_profiles"]),
     "customer_profile_history": (profiles.customer_profile_history, ["customer_profiles"]),
+    "payment_method_mix": (payments.payment_method_mix, ["pos_transactions"]),
+    "customer_purchase_gaps": (customers.customer_purchase_gaps, [S]),
+    "product_price_changes": (categories.product_price_changes, [S, "products"]),
 }
 SQL = {name: getattr(mod, name.upper() + "_SQL") for name, mod in [
     (n, __import__(fn.__module__, fromlist=["x"])) for n, (fn, _) in CASES.items()]}
