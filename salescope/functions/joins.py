@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 # Rows a dimension may hold and still be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
+# Planner size estimate under which a side is broadcast without counting rows.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and the
+    projected columns); it never runs a job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    small tables it is meant for; a larger table keeps the ordinary
-    shuffle join chosen by the planner.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    First the planner's size estimate is checked, which costs nothing; when
+    it is too large to decide, the rows are counted, reading at most
+    ``max_rows + 1`` of them.  A larger table keeps the ordinary shuffle
+    join chosen by the planner.
     """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

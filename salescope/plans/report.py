@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,29 +91,33 @@ def text_report(sales: DataFrame, as_of: str = customers.AS_OF) -> list[str]:
 
 
 def run_report(spark: SparkSession, sales: DataFrame, export_lines: DataFrame, out_dir: str,
-               as_of: str = customers.AS_OF) -> DataFrame:
+               as_of: str = customers.AS_OF, parallel_writes: int = 4) -> DataFrame:
     """Run everything and write it below ``out_dir``, which must not hold
     earlier results (nothing is overwritten); returns one row per written
-    table: name, rows and path."""
+    table: name, rows and path.
+
+    Each analysis reads the inputs itself, so every scan is pruned to the
+    columns that analysis needs; nothing is cached.  The independent writes
+    are submitted a few at a time so that small jobs share the cluster.
+    """
     combined, quarantine = with_exports(sales, export_lines)
-    combined = combined.persist()
-    written = []
-    try:
-        q_path = os.path.join(out_dir, "export_quarantine")
-        quarantine.write.parquet(q_path)
-        written.append(("export_quarantine", spark.read.parquet(q_path).count(), q_path))
-        for name, df in analyses(combined, as_of).items():
-            path = os.path.join(out_dir, "tables", name)
-            df.write.parquet(path)
-            written.append((name, spark.read.parquet(path).count(), path))
-            log.info("wrote %s", path)
-        report_path = os.path.join(out_dir, "report")
-        lines = text_report(combined, as_of)
-        (spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
-         .write.text(report_path))
-        written.append(("text_report", len(lines), report_path))
-    finally:
-        combined.unpersist()
+    targets = {"export_quarantine": (quarantine, os.path.join(out_dir, "export_quarantine"))}
+    for name, df in analyses(combined, as_of).items():
+        targets[name] = (df, os.path.join(out_dir, "tables", name))
+
+    def write(item):
+        name, (df, path) = item
+        df.write.parquet(path)
+        log.info("wrote %s", path)
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = list(pool.map(write, targets.items()))
+    report_path = os.path.join(out_dir, "report")
+    lines = text_report(combined, as_of)
+    (spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
+     .write.text(report_path))
+    written.append(("text_report", len(lines), report_path))
     schema = T.StructType([T.StructField("name", T.StringType()),
                            T.StructField("rows", T.LongType()),
                            T.StructField("path", T.StringType())])

@@ -13,10 +13,16 @@ log = logging.getLogger(__name__)
 
 # Settings every job benefits from: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
+# Shuffle partitions are sized by bytes, not by the number of cores: start
+# from many partitions and let adaptive execution merge them to ~128 MB, so
+# that partitions fit in executor memory whatever the data volume.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
