@@ -5,9 +5,10 @@ the earlier version when its loaded_at is later (a correction); an exact
 repeat changes nothing.  Aggregates over the current rows must therefore
 retract the replaced version.
 
-Each job keeps a log of current versions, partitioned by micro-batch epoch:
-batch e writes the versions it made current to ``versions/epoch=e`` and
-looks up the versions they replace among epochs below e only.  Spark
+Each job keeps a log of current versions, partitioned by a block of ids and
+by micro-batch epoch: batch e writes the versions it made current to
+``versions/id_block=b/epoch=e`` and looks up the versions they replace among
+epochs below e only, reading just the id blocks present in the batch.  Spark
 replays an unfinished epoch with the same rows, so a replay recomputes the
 same output and overwrites the same partitions: nothing is lost or counted
 twice.
@@ -29,8 +30,15 @@ from salescope.schema import SALES_COLUMNS, SALES_SCHEMA
 from salescope.session import checkpoint_root
 from salescope.streaming.tables import read_or_empty, run_available, upsert
 
-VERSION_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+VERSION_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField("id_block", T.LongType()),
+                                                     T.StructField("epoch", T.LongType())])
 CUSTOMER_BUCKETS = 64
+# Ids per partition of the version log; new sale ids arrive close together,
+# so a batch touches few blocks.
+ID_BLOCK = 1_000_000
+# Largest list of partition values collected to prune a read; beyond it the
+# read is not pruned.
+PRUNE_LIST_LIMIT = 10_000
 
 
 def sales_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -49,33 +57,50 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def apply_versions(batch: DataFrame, versions_path: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+def _partition_values(df: DataFrame, column: str) -> list | None:
+    """The distinct values of a partition column in ``df``, for pruning a
+    read, or None when there are more than PRUNE_LIST_LIMIT of them."""
+    values = [r[0] for r in df.select(column).distinct().limit(PRUNE_LIST_LIMIT + 1).collect()]
+    return None if len(values) > PRUNE_LIST_LIMIT else values
+
+
+def _dynamic_write(df: DataFrame, path: str, *partition_cols: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def apply_versions(batch: DataFrame, versions_path: str, epoch: int,
+                   id_block: int = ID_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Record the batch's winning versions; returns (winners, replaced).
 
     winners: batch rows that become the current version of their id.
-    replaced: the earlier current versions they retract.
+    replaced: the earlier current versions they retract, with the loaded_at
+    of the version replacing them as ``replaced_at``.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    b = _latest(batch.select(*SALES_COLUMNS))
-    ids = b.select("id")
+    block = F.floor(F.col("id") / id_block).cast("long")
+    b = _latest(batch.select(*SALES_COLUMNS)).withColumn("id_block", block).checkpoint()
     log = read_or_empty(spark, versions_path, VERSION_SCHEMA).where(F.col("epoch") < epoch)
-    prev = _latest(log.join(ids, "id", "left_semi").drop("epoch"))
+    blocks = _partition_values(b, "id_block")
+    if blocks is not None:
+        log = log.where(F.col("id_block").isin(blocks))
+    prev = _latest(log.join(b.select("id"), "id", "left_semi").drop("epoch", "id_block"))
     p = prev.select(*[F.col(c).alias("_p_" + c) for c in SALES_COLUMNS])
     j = b.join(p, b["id"] == p["_p_id"], "left")
     win = j.where(F.col("_p_id").isNull() | (F.col("loaded_at") > F.col("_p_loaded_at")))
-    winners = win.select(*SALES_COLUMNS).checkpoint()
+    winners = win.select(*SALES_COLUMNS, "id_block").checkpoint()
     replaced = (win.where(F.col("_p_id").isNotNull())
-                .select(*[F.col("_p_" + c).alias(c) for c in SALES_COLUMNS]).checkpoint())
-    (winners.withColumn("epoch", F.lit(epoch).cast("long")).coalesce(8)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(versions_path))
-    return winners, replaced
+                .select(*[F.col("_p_" + c).alias(c) for c in SALES_COLUMNS],
+                        F.col("loaded_at").alias("replaced_at")).checkpoint())
+    _dynamic_write(winners.withColumn("epoch", F.lit(epoch).cast("long")), versions_path,
+                   "id_block", "epoch")
+    return winners.drop("id_block"), replaced
 
 
 def current_rows(spark: SparkSession, versions_path: str) -> DataFrame:
     """The current version of every id recorded in the log."""
-    return _latest(read_or_empty(spark, versions_path, VERSION_SCHEMA).drop("epoch"))
+    return _latest(read_or_empty(spark, versions_path, VERSION_SCHEMA).drop("epoch", "id_block"))
 
 
 # --- monthly revenue and profit ---------------------------------------------
@@ -96,7 +121,8 @@ def _monthly_delta(rows: DataFrame, sign: int) -> DataFrame:
 def _monthly_batch(root: str):
     def run(batch: DataFrame, epoch_id: int) -> None:
         winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id)
-        delta = (_monthly_delta(winners, 1).unionByName(_monthly_delta(replaced, -1))
+        delta = (_monthly_delta(winners, 1)
+                 .unionByName(_monthly_delta(replaced.drop("replaced_at"), -1))
                  .groupBy("month").agg(*[F.sum(c).alias(c) for c in
                                          ("transaction_count", "revenue_cents", "profit_cents",
                                           "profit_rows")])
@@ -129,21 +155,61 @@ def read_current_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 # --- customer RFM kept current ------------------------------------------------
 
+CUSTOMER_LOG_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("customer_id", T.LongType()),
+    T.StructField("sale_date", T.DateType()), T.StructField("total_sale", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("live", T.BooleanType()),
+    T.StructField("bucket", T.LongType()), T.StructField("epoch", T.LongType())])
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("long")
+
+
 def _rfm_batch(root: str, buckets: int):
+    """One micro-batch of the customer RFM job.
+
+    Besides the version log, the job keeps a log by customer bucket: every
+    winning version is written to its customer's bucket, and every replaced
+    version gets a tombstone in its own customer's bucket.  The current rows
+    of a customer are then the live latest versions among that bucket's
+    rows, so recomputing the touched customers reads only their buckets.
+    """
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        versions = os.path.join(root, "versions")
-        winners, replaced = apply_versions(batch, versions, epoch_id)
-        touched = winners.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
-        log = read_or_empty(spark, versions, VERSION_SCHEMA).where(F.col("epoch") <= epoch_id)
-        cur = _latest(log.drop("epoch"))
+        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id)
+        cols = ["id", "customer_id", "sale_date", "total_sale", "loaded_at"]
+        live = winners.select(*cols, F.lit(True).alias("live"))
+        dead = replaced.select("id", "customer_id", F.lit(None).cast("date").alias("sale_date"),
+                               F.lit(None).cast("double").alias("total_sale"),
+                               F.col("replaced_at").alias("loaded_at"), F.lit(False).alias("live"))
+        entries = (live.unionByName(dead).withColumn("bucket", _bucket(buckets))
+                   .withColumn("epoch", F.lit(epoch_id).cast("long")))
+        log_path = os.path.join(root, "customer_rows")
+        _dynamic_write(entries, log_path, "bucket", "epoch")
+        touched = entries.select("customer_id", "bucket").distinct().checkpoint()
+        log = read_or_empty(spark, log_path, CUSTOMER_LOG_SCHEMA).where(F.col("epoch") <= epoch_id)
+        touched_buckets = _partition_values(touched, "bucket")
+        if touched_buckets is not None:
+            log = log.where(F.col("bucket").isin(touched_buckets))
+        w = Window.partitionBy("id").orderBy(F.col("loaded_at").desc(), F.col("live").desc())
+        cur = (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND live"))
         rows = cur.join(touched, cur["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
         agg = (rows.groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("frequency"),
                     F.sum(cents("total_sale")).alias("monetary_cents"),
                     F.max("sale_date").alias("last_date"))
-               .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))))
-        upsert(spark, os.path.join(root, "customers"), agg, ["customer_id"], "bucket")
+               .withColumn("bucket", _bucket(buckets)))
+        # A touched customer whose rows all moved to other customers keeps a
+        # row with frequency 0, which readers skip; deleting it could leave
+        # its partition empty, and an empty partition is not rewritten.
+        gone = (touched.join(agg, touched["customer_id"].eqNullSafe(agg["customer_id"]),
+                             "left_anti")
+                .select("customer_id", F.lit(0).cast("long").alias("frequency"),
+                        F.lit(None).cast("long").alias("monetary_cents"),
+                        F.lit(None).cast("date").alias("last_date"), "bucket"))
+        upsert(spark, os.path.join(root, "customers"), agg.unionByName(gone), ["customer_id"],
+               "bucket")
     return run
 
 
@@ -160,7 +226,8 @@ def customer_rfm(stream: DataFrame, root: str, checkpoint: str,
 def read_customer_rfm(spark: SparkSession, root: str,
                       as_of: str | dt.date | None = AS_OF) -> DataFrame:
     schema = "customer_id long, frequency long, monetary_cents long, last_date date, bucket long"
-    agg = spark.read.schema(schema).parquet(os.path.join(root, "customers"))
+    agg = (spark.read.schema(schema).parquet(os.path.join(root, "customers"))
+           .where(F.col("frequency") > 0))
     return score_customers(agg, as_of).select(
         "customer_id", "recency_days", "frequency", "monetary", "recency_score",
         "frequency_score", "monetary_score", "rfm_total", "customer_segment")

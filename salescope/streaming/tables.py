@@ -38,6 +38,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
 
     With ``partition_col`` only the partitions present in ``updates`` are
     read and rewritten; without it the (small) table is rewritten whole.
+    Rows are never deleted, so no rewritten partition ends up empty (an
+    empty partition would keep its old files under dynamic overwrite).
     """
     checkpoint_root(spark)
     existing = read_or_empty(spark, path, updates.schema)

@@ -128,3 +128,33 @@ def test_replayed_monthly_batch_is_idempotent(spark, odd):
     assert_same_rows(S.read_current_monthly(spark, root), S.SALES_CURRENT_MONTHLY_STREAM_SQL, odd)
 
 
+
+
+def test_correction_moving_a_sale_between_customers(spark):
+    import datetime as dt
+    from salescope.operators.customers import rfm_customer_scores
+    from salescope.operators.quality import sales_current_rows
+    from salescope.schema import SALES_SCHEMA
+
+    def row(i, customer, amount, loaded):
+        return (i, dt.date(2024, 12, 1), "10:00:00", customer, "Male", 30, "Toys", 1, amount,
+                amount / 2, amount, 1, dt.datetime(2024, 12, loaded))
+
+    # Made-up loads: sale 1 is first booked to customer 7, then corrected to
+    # customer 8; sale 2 of customer 7 is re-sent unchanged; sale 3 has no card.
+    batches = [[row(1, 7, 10.0, 2), row(2, 7, 20.0, 2), row(3, None, 5.0, 2)],
+               [row(1, 8, 10.0, 3), row(2, 7, 20.0, 2)],
+               [row(2, 9, 20.0, 4)]]
+    root = tempfile.mkdtemp(prefix="salescope-rfm-move-")
+    sink = S._rfm_batch(root, buckets=4)
+    seen = []
+    for epoch, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, SALES_SCHEMA)
+        sink(df, epoch)
+        sink(df, epoch)                      # a replayed batch changes nothing
+        seen += rows
+        expected = rfm_customer_scores(sales_current_rows(spark.createDataFrame(seen, SALES_SCHEMA)))
+        got = S.read_customer_rfm(spark, root)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    final = {r.customer_id: r.frequency for r in S.read_customer_rfm(spark, root).collect()}
+    assert final == {8: 1, 9: 1, None: 1}
