@@ -58,7 +58,8 @@ FROM d
 def customer_profile_history(profiles: DataFrame) -> DataFrame:
     """Every profile version with its validity interval [valid_from, valid_to);
     the latest version is open-ended and current.  Exact copies collapse."""
-    versions = profiles.select(*PROFILE_COLUMNS).dropDuplicates(["customer_id", "updated_at"])
+    # Versions with equal customer_id and updated_at are identical rows.
+    versions = profiles.select(*PROFILE_COLUMNS).distinct()
     return _with_validity(versions)
 
 
@@ -83,7 +84,7 @@ def merge_profile_history(history: DataFrame, versions: DataFrame) -> DataFrame:
     old = (history.join(touched, "customer_id", "left_semi")
            .select("customer_id", "email", "city", "gender", "age", "signup_date",
                    F.col("valid_from").alias("updated_at")))
-    rebuilt = _with_validity(old.unionByName(new).dropDuplicates(["customer_id", "updated_at"]))
+    rebuilt = _with_validity(old.unionByName(new).distinct())
     return keep.unionByName(rebuilt)
 
 

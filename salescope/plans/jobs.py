@@ -207,12 +207,35 @@ def product_profitability(spark, base_dir):
 
 
 # Preparation and quality
+def _two_loads(df, column):
+    """The rows in arrival order as two loads: up to the median of
+    ``column`` and after it; every row is in exactly one load."""
+    cut = df.select(F.percentile_approx(column, 0.5)).scalar()
+    return df.where(F.col(column) <= cut), df.where(~(F.col(column) <= cut) | F.col(column).isNull())
+
+
 def sales_current_rows(spark, base_dir):
-    return quality.sales_current_rows(_sales(spark, base_dir))
+    """Upsert the sale rows, in two arrival-ordered loads, into a current
+    sales table keyed by id (latest loaded_at wins) and return that table."""
+    from salescope.schema import SALES_COLUMNS, SALES_SCHEMA
+    from salescope.streaming.tables import merge_latest, read_merged
+    path = _out(spark, "sales_current") + "/table"
+    sales = _sales(spark, base_dir).select(*SALES_COLUMNS)
+    for load in _two_loads(sales, "loaded_at"):
+        merge_latest(spark, path, load, "id", "loaded_at")
+    return read_merged(spark, path, SALES_SCHEMA)
 
 
 def sales_conform(spark, base_dir):
-    return quality.sales_conform(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
+    """Conform the current sale rows, write the conformed table and the
+    quarantined rows, and return the conformed table."""
+    from salescope.schema import SALES_SCHEMA
+    conformed, quarantined = quality.conform_sales(_sales(spark, base_dir),
+                                                   read_table(spark, base_dir, "products"))
+    out = _out(spark, "sales_conform")
+    quarantined.write.parquet(out + "/quarantine")
+    conformed.write.parquet(out + "/conformed")
+    return spark.read.schema(SALES_SCHEMA).parquet(out + "/conformed")
 
 
 def sales_validation(spark, base_dir):
@@ -230,11 +253,27 @@ def sales_load_lateness(spark, base_dir):
 
 
 def customer_profile_current(spark, base_dir):
-    return profiles.customer_profile_current(read_table(spark, base_dir, "customer_profiles"))
+    """Upsert the profile versions, in two arrival-ordered loads, into a
+    current-profile table keyed by customer (latest updated_at wins)."""
+    from salescope.schema import PROFILE_SCHEMA
+    from salescope.streaming.tables import merge_latest, read_merged
+    path = _out(spark, "profiles_current") + "/table"
+    versions = read_table(spark, base_dir, "customer_profiles").select(*PROFILE_SCHEMA.names)
+    for load in _two_loads(versions, "updated_at"):
+        merge_latest(spark, path, load, "customer_id", "updated_at")
+    return read_merged(spark, path, PROFILE_SCHEMA)
 
 
 def customer_profile_history(spark, base_dir):
-    return profiles.customer_profile_history(read_table(spark, base_dir, "customer_profiles"))
+    """Merge the profile versions, in two arrival-ordered loads, into a
+    history table (closing the previous current rows) and return it."""
+    versions = read_table(spark, base_dir, "customer_profiles")
+    path = _out(spark, "profiles_history")
+    first, second = _two_loads(versions, "updated_at")
+    profiles.customer_profile_history(first).write.parquet(path + "/v1")
+    history = spark.read.parquet(path + "/v1")
+    profiles.merge_profile_history(history, second).write.parquet(path + "/v2")
+    return spark.read.parquet(path + "/v2")
 
 
 # Sources, sinks and SQL

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -67,3 +67,32 @@ def run_available(query_builder) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str, order_col: str,
+                 buckets: int = 64) -> None:
+    """Upsert ``batch`` into the keyed table at ``path``: per key the row with
+    the latest ``order_col`` wins; an equal or older row changes nothing.
+
+    The table is partitioned by a hash bucket of the key, and only the
+    buckets present in the batch are read, merged and rewritten.  Merging
+    batches in any order gives the same table.
+    """
+    checkpoint_root(spark)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("long")
+    b = batch.withColumn("_bucket", bucket)
+    existing = read_or_empty(spark, path, b.schema)
+    touched = b.select("_bucket").distinct()
+    existing = existing.join(touched, "_bucket", "left_semi")
+    both = existing.unionByName(b)
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    merged = (both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+              .repartition("_bucket").checkpoint())
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by :func:`merge_latest`, without its bucket column."""
+    full = T.StructType(schema.fields + [T.StructField("_bucket", T.LongType())])
+    return read_or_empty(spark, path, full).drop("_bucket")

@@ -109,3 +109,53 @@ def test_ordered_results_follow_their_sort(spark, odd):
                     (profit.top_products, profit.TOP_PRODUCTS_SQL),
                     (overview.top_categories, overview.TOP_CATEGORIES_SQL)]:
         assert_same_rows(fn(sales), sql, odd, ordered=True)
+
+
+def _batches(df, n):
+    """Split rows into n loads by a hash of the whole row."""
+    from pyspark.sql import functions as F
+    h = F.pmod(F.xxhash64(*df.columns), F.lit(n))
+    return [df.where(h == i) for i in range(n)]
+
+
+def test_merging_batches_in_any_order(spark, odd):
+    import os
+    import tempfile
+    from salescope.operators.profiles import customer_profile_current, merge_profiles
+    from salescope.operators.quality import merge_sales, sales_current_rows
+    from salescope.schema import PROFILE_SCHEMA, SALES_SCHEMA
+    from salescope.streaming.tables import merge_latest, read_merged
+
+    sales = read_table(spark, odd, "retail_sales")
+    profiles_df = read_table(spark, odd, "customer_profiles")
+    want_sales = sales_current_rows(sales)
+    want_profiles = customer_profile_current(profiles_df)
+    parts = _batches(sales, 3)
+    cur = sales.limit(0)
+    for p in reversed(parts):
+        cur = merge_sales(cur, p)
+    assert cur.exceptAll(want_sales).count() == 0 and want_sales.exceptAll(cur).count() == 0
+    path = os.path.join(tempfile.mkdtemp(prefix="salescope-merge-"), "t")
+    for p in [parts[1], parts[2], parts[0], parts[1]]:
+        merge_latest(spark, path, p, "id", "loaded_at", buckets=4)
+    got = read_merged(spark, path, SALES_SCHEMA)
+    assert got.exceptAll(want_sales).count() == 0 and want_sales.exceptAll(got).count() == 0
+    cur = profiles_df.limit(0)
+    for p in _batches(profiles_df, 4)[::-1]:
+        cur = merge_profiles(cur, p)
+    assert cur.exceptAll(want_profiles).count() == 0
+    assert want_profiles.exceptAll(cur.select(*PROFILE_SCHEMA.names)).count() == 0
+
+
+def test_history_merge_matches_full_history(spark, odd):
+    from salescope.operators.profiles import customer_profile_history, merge_profile_history
+    versions = read_table(spark, odd, "customer_profiles")
+    want = customer_profile_history(versions)
+    a, b, c = _batches(versions, 3)
+    hist = customer_profile_history(a)
+    hist = merge_profile_history(hist, b)
+    hist = merge_profile_history(hist, c)
+    assert hist.exceptAll(want).count() == 0 and want.exceptAll(hist).count() == 0
+    from pyspark.sql import functions as F
+    per_customer = hist.groupBy("customer_id").agg(F.count_if("is_current").alias("n")).collect()
+    assert all(r.n == 1 for r in per_customer)
