@@ -461,6 +461,9 @@ def generate_sales(spark, base_dir, seed: int = 42):
     write_json(generated, out + "/json")
     summary = overview.dataset_summary(generated).first()
     logging.getLogger(__name__).info("generated sales: %s", summary.asDict())
+    print(f"Generated {summary.row_count} sales from {summary.first_date} to {summary.last_date}: "
+          f"{summary.unique_customers} customers, revenue {summary.total_revenue:,.2f}, "
+          f"mean age {summary.mean_age:.1f}, mean sale {summary.mean_sale:,.2f}")
     return generated
 
 
