@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.bands import WEEKDAY_NAMES, weekday_name
-from salescope.functions.dates import hour_key, month_index, month_key, weekday_num
+from salescope.functions.dates import hour_key, month_key, weekday_num
 from salescope.functions.money import (MONEY_MEAN_SQL, MONEY_SUM_SQL, PROFIT_CENTS_SQL,
                                        cents, from_cents, money_mean, money_sum,
                                        profit_cents)
@@ -266,7 +266,3 @@ def weekday_hour_heatmap(sales: DataFrame) -> DataFrame:
                          / F.sum("transactions").over(Window.partitionBy()))
             .orderBy("weekday_num", "hour"))
 
-
-def month_offset(later, earlier):
-    """Whole calendar months from ``earlier`` to ``later``."""
-    return month_index(later) - month_index(earlier)

@@ -111,6 +111,12 @@ def test_current_monthly_retracts_corrections(spark, odd, sales_run):
                      S.SALES_CURRENT_MONTHLY_STREAM_SQL, odd)
 
 
+def test_version_log_holds_current_rows(spark, odd, sales_run):
+    from salescope.operators.quality import SALES_CURRENT_ROWS_SQL
+    assert_same_rows(S.current_rows(spark, os.path.join(sales_run[0], "versions")),
+                     SALES_CURRENT_ROWS_SQL, odd)
+
+
 def test_customer_rfm_incremental(spark, odd, sales_run):
     assert_same_rows(S.read_customer_rfm(spark, sales_run[1]), S.CUSTOMER_RFM_INCREMENTAL_SQL, odd)
 
