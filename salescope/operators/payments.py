@@ -42,3 +42,45 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
     share = F.col("payments") / F.sum("payments").over(Window.partitionBy("store_code"))
     return (g.withColumn("payment_share", share)
             .orderBy(F.asc_nulls_last("store_code"), "payment_method"))
+
+
+def store_sales_reconciliation(export_lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per store and day: sales in the store's export files against till
+    payments, to spot missing export files or missing payments.
+
+    The store of an export line is the folder of its file
+    (``exports/<store>/...``); its day is the sale date of the row.  Payments
+    count once (first message) on the day of their event time.  Both sides
+    are aggregated per (store, day) before a full outer join, so the join
+    sees at most one row per store and day on each side.
+
+    Output: store_code, day, export_rows, export_revenue, payments,
+    payment_amount and difference (export revenue minus payment amount, a
+    missing side counting as 0).
+    """
+    from salescope.sources.exports import load_exports
+
+    rows, _ = load_exports(export_lines)
+    store = F.nullif(F.regexp_extract("file_name", r"^exports/([^/]+)/", 1), F.lit(""))
+    ex = (rows.where(F.col("sale_date").isNotNull())
+          .groupBy(store.alias("store_code"), F.col("sale_date").alias("day"))
+          .agg(F.count(F.lit(1)).alias("export_rows"),
+               F.sum(cents("total_sale")).alias("export_cents")))
+    pay = (first_messages(payments)
+           .groupBy("store_code", F.to_date("transaction_date").alias("day"))
+           .agg(F.count(F.lit(1)).alias("payments"),
+                F.sum(cents("total_amount")).alias("payment_cents")))
+    e, p = ex.alias("e"), pay.alias("p")
+    cond = (F.col("e.store_code").eqNullSafe(F.col("p.store_code"))
+            & F.col("e.day").eqNullSafe(F.col("p.day")))
+    j = e.join(p, cond, "full_outer")
+    diff = F.coalesce(F.col("export_cents"), F.lit(0)) - F.coalesce(F.col("payment_cents"), F.lit(0))
+    return j.select(
+        F.when(F.col("e.day").isNotNull(), F.col("e.store_code")).otherwise(F.col("p.store_code"))
+        .alias("store_code"),
+        F.coalesce(F.col("e.day"), F.col("p.day")).alias("day"),
+        F.coalesce(F.col("export_rows"), F.lit(0)).cast("long").alias("export_rows"),
+        F.coalesce(from_cents("export_cents"), F.lit(0.0)).alias("export_revenue"),
+        F.coalesce(F.col("payments"), F.lit(0)).cast("long").alias("payments"),
+        F.coalesce(from_cents("payment_cents"), F.lit(0.0)).alias("payment_amount"),
+        from_cents(diff).alias("difference"))

@@ -486,3 +486,9 @@ def customer_purchase_gaps(spark, base_dir):
 def product_price_changes(spark, base_dir):
     return categories.product_price_changes(_sales(spark, base_dir),
                                             read_table(spark, base_dir, "products"))
+
+
+def store_sales_reconciliation(spark, base_dir):
+    from salescope.operators.payments import store_sales_reconciliation as reconcile
+    return reconcile(read_table(spark, base_dir, "export_lines"),
+                     read_table(spark, base_dir, "pos_transactions"))
