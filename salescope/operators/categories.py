@@ -56,20 +56,61 @@ FROM g ORDER BY avg_price DESC, category NULLS LAST
 """
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, group: str, value_cents: str,
+                    qs: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """Exact interpolated quantiles of a whole-cent column per group.
+
+    The rows are first counted per (group, value): a plain hash aggregation
+    whose size is bounded by the number of distinct values, not by rows.  A
+    running count over each group's sorted distinct values (a sorted,
+    spillable window) then locates the values at the ranks around
+    h = (n - 1) q + 1, which are interpolated linearly.  No task holds more
+    than one group's distinct values, and memory does not grow with the rows.
+
+    Returns the group; n, the count of non-NULL values; their min, max and
+    sum; and one column ``q_<i>`` per quantile, all in cents.  A group whose
+    values are all NULL gets n = 0 and NULLs.
+    """
+    hist = df.groupBy(group, value_cents).agg(F.count(value_cents).alias("_c"))
+    part = Window.partitionBy(group)
+    running = part.orderBy(F.asc_nulls_last(value_cents)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hist = (hist.withColumn("_cum", F.sum("_c").over(running))
+            .withColumn("_n", F.sum("_c").over(part)))
+    counted = F.col("_c") > 0
+    cols = []
+    for i, q in enumerate(qs):
+        h = (F.col("_n") - 1) * q + 1
+        cols += [F.min(F.when(counted & (F.col("_cum") >= F.floor(h)), F.col(value_cents)))
+                 .alias(f"_lo{i}"),
+                 F.min(F.when(counted & (F.col("_cum") >= F.ceil(h)), F.col(value_cents)))
+                 .alias(f"_hi{i}"),
+                 F.max(h - F.floor(h)).alias(f"_d{i}")]
+    g = hist.groupBy(group).agg(
+        F.sum("_c").alias("n"),
+        F.min(F.when(counted, F.col(value_cents))).alias("min"),
+        F.max(F.when(counted, F.col(value_cents))).alias("max"),
+        F.sum(F.col(value_cents) * F.col("_c")).alias("sum"), *cols)
+    return g.select(group, "n", "min", "max", "sum", *[
+        (F.col(f"_lo{i}") + F.col(f"_d{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q_{i}")
+        for i in range(len(qs))])
+
+
 def category_prices(sales: DataFrame) -> DataFrame:
     """Min, max, mean and exact interpolated quartiles of the unit price per
-    category.  Quartiles are taken over whole cents, so they are exact; the
-    percentile buffer holds one counter per distinct price of the category."""
-    g = sales.groupBy("category").agg(
-        F.min("price_per_unit").alias("min_price"),
-        F.max("price_per_unit").alias("max_price"),
-        money_mean("price_per_unit").alias("avg_price"),
-        F.percentile(cents("price_per_unit"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        .alias("q"))
-    return (g.select("category", "min_price", "max_price", "avg_price",
-                     (F.col("q")[0] / 100.0).alias("price_p25"),
-                     (F.col("q")[1] / 100.0).alias("price_median"),
-                     (F.col("q")[2] / 100.0).alias("price_p75"))
+    category.  Every figure comes from one per-category price histogram in
+    whole cents (see :func:`exact_quantiles`), so the quartiles are exact,
+    the table is scanned once, and memory does not grow with the rows."""
+    priced = sales.select("category", cents("price_per_unit").alias("_pc"))
+    q = exact_quantiles(priced, "category", "_pc")
+    return (q.select("category",
+                     from_cents("min").alias("min_price"), from_cents("max").alias("max_price"),
+                     F.try_divide(from_cents("sum"), F.col("n")).alias("avg_price"),
+                     from_cents("q_0").alias("price_p25"), from_cents("q_1").alias("price_median"),
+                     from_cents("q_2").alias("price_p75"))
             .orderBy(F.desc_nulls_last("avg_price"), F.asc_nulls_last("category")))
 
 
