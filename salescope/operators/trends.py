@@ -95,11 +95,16 @@ def _daily(sales: DataFrame) -> DataFrame:
                                           F.count(F.lit(1)).alias("daily_transactions"))
 
 
-def daily_growth(sales: DataFrame, window: int = 7) -> DataFrame:
+def daily_growth(sales: DataFrame, window: int = 7, fill_gaps: bool = False) -> DataFrame:
     """Daily revenue with a trailing average over the current and previous
     ``window - 1`` day rows, always divided by ``window``, and the revenue
     ``window`` rows earlier.  Positions count rows, not calendar days, and the
-    NULL-date group sorts last.  The window runs over one row per day."""
+    NULL-date group sorts last.  The window runs over one row per day.
+
+    ``fill_gaps=True`` first puts every calendar day in place (see
+    :func:`daily_growth_filled`), so positions become calendar days."""
+    if fill_gaps:
+        return daily_growth_filled(sales, window)
     w = Window.orderBy(F.asc_nulls_last("sale_date"))
     return (_daily(sales)
             .select("sale_date",

@@ -63,6 +63,7 @@ def test_daily_growth_counts_rows_and_divides_by_seven(sales):
 
 def test_daily_growth_filled_has_every_date(sales):
     rows = trends.daily_growth_filled(sales).collect()
+    assert rows == trends.daily_growth(sales, fill_gaps=True).collect()
     assert len(rows) == (dt.date(2024, 12, 1) - dt.date(2024, 7, 3)).days + 1
     assert rows[1].daily_revenue == 100.0 and rows[2].daily_revenue == 0.0
     assert rows[7].revenue_week_ago == 300.0
