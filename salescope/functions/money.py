@@ -50,6 +50,11 @@ def cost_cents() -> Column:
     return cents("cogs") * F.col("quantity")
 
 
+def is_refund() -> Column:
+    """A refund is a sale row with a negative quantity or a negative total."""
+    return (F.col("quantity") < 0) | (F.col("total_sale") < 0)
+
+
 def pct(part: Column, whole: Column) -> Column:
     """part / whole * 100, NULL when whole is 0 or either side is NULL."""
     return F.try_divide(part, whole) * 100

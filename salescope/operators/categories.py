@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from salescope.functions.joins import bounded_broadcast
 from salescope.functions.money import (MONEY_MEAN_SQL, MONEY_SUM_SQL, PROFIT_CENTS_SQL,
-                                       cents, from_cents, money_mean, money_sum, pct,
-                                       profit_cents)
+                                       cents, from_cents, is_refund, money_mean, money_sum,
+                                       pct, profit_cents)
 
 _REV = MONEY_SUM_SQL.format(c="total_sale")
 
@@ -260,7 +260,7 @@ FROM retail_sales GROUP BY category
 def refund_summary(sales: DataFrame) -> DataFrame:
     """Refunded rows, units and amount per category against all its rows; a
     refund is a row with a negative quantity or total."""
-    refund = (F.col("quantity") < 0) | (F.col("total_sale") < 0)
+    refund = is_refund()
     g = sales.groupBy("category").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(refund).alias("refund_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.money import (MONEY_MEAN_SQL, MONEY_SUM_SQL, cents,
-                                       from_cents, money_mean, money_sum)
+                                       from_cents, is_refund, money_mean, money_sum)
 
 OVERVIEW_STATS_SQL = f"""
 SELECT count(*) AS total_records,
@@ -205,10 +205,6 @@ WHERE total_sale BETWEEN 1.0 AND 10000.0 AND NOT (quantity < 0 OR total_sale < 0
 """
 
 
-def is_refund():
-    return (F.col("quantity") < 0) | (F.col("total_sale") < 0)
-
-
 def filter_transactions(sales: DataFrame, lo: float = 1.0, hi: float = 10000.0,
                         exclude_refunds: bool = True) -> DataFrame:
     """Keep rows whose total lies in [lo, hi] and, optionally, that are not

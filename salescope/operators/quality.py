@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.dates import month_key
 from salescope.functions.joins import bounded_broadcast
+from salescope.functions.money import is_refund
 from salescope.functions.text import lower_trim
 from salescope.operators.profiles import latest_per_key
 from salescope.schema import SALES_COLUMNS
@@ -139,7 +140,7 @@ def sales_validation(sales: DataFrame, margins: DataFrame) -> DataFrame:
         "null_category": F.col("category").isNull(),
         "null_cogs": F.col("cogs").isNull(),
         "null_product_id": F.col("product_id").isNull(),
-        "refund": (F.col("quantity") < 0) | (F.col("total_sale") < 0),
+        "refund": is_refund(),
         "zero_price": F.col("price_per_unit") == 0,
         "total_mismatch": F.abs(F.col("quantity") * F.col("price_per_unit")
                                 - F.col("total_sale")) > 0.005,

@@ -3,17 +3,29 @@
 Each job takes the SparkSession and the folder holding the ``<table>.parquet``
 inputs and returns the lazy result DataFrame; nothing is collected.  The
 folder is always an argument, so the same job runs on a laptop sample or a
-cluster's shared storage.
+cluster's shared storage.  Jobs that write (exports, loads, streams, the
+report) write below a new folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import (categories, customers, overview, profiles, profit, quality,
-                                 trends)
+from salescope.operators import (categories, customers, generate, models, overview, payments,
+                                 profiles, profit, quality, trends)
+from salescope.plans import report
+from salescope.schema import PROFILE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from salescope.session import work_dir
+from salescope.sources import exports, files, incremental, sql
 from salescope.sources.tables import read_sales, read_table
+from salescope.streaming import payments as payment_streams
+from salescope.streaming import sales as sale_streams
+from salescope.streaming.tables import merge_latest, read_merged
+
+log = logging.getLogger(__name__)
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,8 +229,6 @@ def _two_loads(df, column):
 def sales_current_rows(spark, base_dir):
     """Upsert the sale rows, in two arrival-ordered loads, into a current
     sales table keyed by id (latest loaded_at wins) and return that table."""
-    from salescope.schema import SALES_COLUMNS, SALES_SCHEMA
-    from salescope.streaming.tables import merge_latest, read_merged
     path = _out(spark, "sales_current") + "/table"
     sales = _sales(spark, base_dir).select(*SALES_COLUMNS)
     for load in _two_loads(sales, "loaded_at"):
@@ -229,7 +239,6 @@ def sales_current_rows(spark, base_dir):
 def sales_conform(spark, base_dir):
     """Conform the current sale rows, write the conformed table and the
     quarantined rows, and return the conformed table."""
-    from salescope.schema import SALES_SCHEMA
     conformed, quarantined = quality.conform_sales(_sales(spark, base_dir),
                                                    read_table(spark, base_dir, "products"))
     out = _out(spark, "sales_conform")
@@ -255,8 +264,6 @@ def sales_load_lateness(spark, base_dir):
 def customer_profile_current(spark, base_dir):
     """Upsert the profile versions, in two arrival-ordered loads, into a
     current-profile table keyed by customer (latest updated_at wins)."""
-    from salescope.schema import PROFILE_SCHEMA
-    from salescope.streaming.tables import merge_latest, read_merged
     path = _out(spark, "profiles_current") + "/table"
     versions = read_table(spark, base_dir, "customer_profiles").select(*PROFILE_SCHEMA.names)
     for load in _two_loads(versions, "updated_at"):
@@ -278,189 +285,159 @@ def customer_profile_history(spark, base_dir):
 
 # Sources, sinks and SQL
 def _out(spark, name):
-    from salescope.session import work_dir
     return work_dir(spark, name)
 
 
 def sales_table_register(spark, base_dir):
-    from salescope.sources.files import table_register
-    return table_register(spark, _sales(spark, base_dir), "retail_sales")
+    return files.table_register(spark, _sales(spark, base_dir), "retail_sales")
 
 
 def csv_write(spark, base_dir):
-    from salescope.sources.files import csv_load, csv_write as write
     out = _out(spark, "csv_export")
-    write(_sales(spark, base_dir), out)
-    return csv_load(spark, out)
+    files.csv_write(_sales(spark, base_dir), out)
+    return files.csv_load(spark, out)
 
 
 def json_write(spark, base_dir):
-    from salescope.sources.files import json_load, json_write as write
     out = _out(spark, "json_export")
-    write(_sales(spark, base_dir), out)
-    return json_load(spark, out)
+    files.json_write(_sales(spark, base_dir), out)
+    return files.json_load(spark, out)
 
 
 def parquet_write(spark, base_dir):
     """Export by month into a new folder of this run, then export again over
     it: the second export replaces the first as a whole."""
-    from salescope.sources.files import (EXPORT_SCHEMA_WITH_MONTH, parquet_load,
-                                         parquet_write as write)
     out = _out(spark, "parquet_export")
     sales = _sales(spark, base_dir)
-    write(sales.where(F.col("sale_date").isNotNull()).limit(1), out)
-    write(sales, out, mode="overwrite")
-    return parquet_load(spark, out, EXPORT_SCHEMA_WITH_MONTH)
+    files.parquet_write(sales.where(F.col("sale_date").isNotNull()).limit(1), out)
+    files.parquet_write(sales, out, mode="overwrite")
+    return files.parquet_load(spark, out, files.EXPORT_SCHEMA_WITH_MONTH)
 
 
 def sql_query(spark, base_dir):
-    from salescope.sources.sql import example_ad_hoc
     _sales(spark, base_dir).createOrReplaceTempView("retail_sales")
-    return example_ad_hoc(spark)
+    return sql.example_ad_hoc(spark)
 
 
 def saved_top_customers(spark, base_dir):
-    from salescope.sources import sql
     return sql.saved_top_customers(spark, read_table(spark, base_dir, "pos_transactions"))
 
 
 def saved_monthly_sales(spark, base_dir):
-    from salescope.sources import sql
     return sql.saved_monthly_sales(spark, read_table(spark, base_dir, "pos_transactions"))
 
 
 def _load_and_store(spark, base_dir, loader, name):
-    import logging
-    from salescope.sources.files import parquet_load
     rows, quarantine = loader(read_table(spark, base_dir, "export_lines"))
     out = _out(spark, name)
     quarantine.write.parquet(out + "/quarantine")
     rows.write.parquet(out + "/rows")
-    table = parquet_load(spark, out + "/rows")
-    log = logging.getLogger(__name__)
+    table = files.parquet_load(spark, out + "/rows")
     log.info("%s: %d rows, %d quarantined", name, table.count(),
-             parquet_load(spark, out + "/quarantine").count())
+             files.parquet_load(spark, out + "/quarantine").count())
     log.info("%s schema: %s", name, table.schema.simpleString())
     return table
 
 
 def csv_export_load(spark, base_dir):
-    from salescope.sources.exports import csv_export_load as loader
-    return _load_and_store(spark, base_dir, loader, "csv_export_load")
+    return _load_and_store(spark, base_dir, exports.csv_export_load, "csv_export_load")
 
 
 def jsonl_export_load(spark, base_dir):
-    from salescope.sources.exports import jsonl_export_load as loader
-    return _load_and_store(spark, base_dir, loader, "jsonl_export_load")
+    return _load_and_store(spark, base_dir, exports.jsonl_export_load, "jsonl_export_load")
 
 
 def sales_incremental_load(spark, base_dir, batches: int = 4):
     """Load all export files in about ``batches`` batches, stopping and
     resuming halfway, and return the resulting sales table."""
-    from salescope.sources.incremental import incremental_load, loaded_rows
     lines = read_table(spark, base_dir, "export_lines")
     root = _out(spark, "sales_incremental")
     n_files = lines.select("file_name").distinct().count()
     per_batch = max(1, -(-n_files // batches))
-    incremental_load(spark, lines, root, per_batch, max_batches=batches // 2)
-    incremental_load(spark, lines, root, per_batch)
-    return loaded_rows(spark, root)
+    incremental.incremental_load(spark, lines, root, per_batch, max_batches=batches // 2)
+    incremental.incremental_load(spark, lines, root, per_batch)
+    return incremental.loaded_rows(spark, root)
 
 
 # Streaming: the input table is read as a stream of Parquet files.
 def _payments(spark, base_dir):
-    from salescope.streaming.payments import payment_stream
-    return payment_stream(spark, base_dir, file_glob="pos_transactions.parquet")
+    return payment_streams.payment_stream(spark, base_dir, file_glob="pos_transactions.parquet")
 
 
 def _sales_stream(spark, base_dir):
-    from salescope.streaming.sales import sales_stream
-    return sales_stream(spark, base_dir, file_glob="retail_sales.parquet")
+    return sale_streams.sales_stream(spark, base_dir, file_glob="retail_sales.parquet")
 
 
 def pos_stream_ingest(spark, base_dir):
-    from salescope.streaming import payments as p
     root = _out(spark, "pos_ingest")
-    p.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/checkpoint")
-    return p.read_payments(spark, root + "/payments")
+    payment_streams.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/checkpoint")
+    return payment_streams.read_payments(spark, root + "/payments")
 
 
 def _ingested(spark, base_dir, root):
     """Ingest the payment stream once; later stages stream from its table."""
-    from salescope.streaming import payments as p
-    p.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/ck_ingest")
-    return p.ingested_stream(spark, root + "/payments")
+    payment_streams.ingest_payments(_payments(spark, base_dir), root + "/payments", root + "/ck_ingest")
+    return payment_streams.ingested_stream(spark, root + "/payments")
 
 
 def pos_daily_store_revenue_stream(spark, base_dir):
-    from salescope.streaming import payments as p
     root = _out(spark, "pos_daily")
-    p.daily_store_revenue(_ingested(spark, base_dir, root), root + "/daily", root + "/ck_daily")
-    return p.read_daily_store_revenue(spark, root + "/daily")
+    payment_streams.daily_store_revenue(_ingested(spark, base_dir, root), root + "/daily", root + "/ck_daily")
+    return payment_streams.read_daily_store_revenue(spark, root + "/daily")
 
 
 def pos_hourly_windows(spark, base_dir):
-    from salescope.streaming import payments as p
     root = _out(spark, "pos_hourly")
-    p.hourly_windows(_ingested(spark, base_dir, root), root + "/hourly", root + "/ck_hourly")
-    return p.read_hourly_windows(spark, root + "/hourly")
+    payment_streams.hourly_windows(_ingested(spark, base_dir, root), root + "/hourly", root + "/ck_hourly")
+    return payment_streams.read_hourly_windows(spark, root + "/hourly")
 
 
 def pos_customer_running_spend(spark, base_dir):
-    from salescope.streaming import payments as p
     root = _out(spark, "pos_customers")
-    p.customer_running_spend(_ingested(spark, base_dir, root), root + "/customers",
+    payment_streams.customer_running_spend(_ingested(spark, base_dir, root), root + "/customers",
                              root + "/ck_customers")
-    return p.read_customer_running_spend(spark, root + "/customers")
+    return payment_streams.read_customer_running_spend(spark, root + "/customers")
 
 
 def pos_late_arrivals(spark, base_dir):
-    from salescope.streaming import payments as p
     root = _out(spark, "pos_late")
-    p.late_arrivals(_ingested(spark, base_dir, root), root + "/late", root + "/ck_late")
-    return p.read_late_arrivals(spark, root + "/late")
+    payment_streams.late_arrivals(_ingested(spark, base_dir, root), root + "/late", root + "/ck_late")
+    return payment_streams.read_late_arrivals(spark, root + "/late")
 
 
 def sales_current_monthly_stream(spark, base_dir):
-    from salescope.streaming import sales as s
     root = _out(spark, "sales_monthly")
-    s.current_monthly(_sales_stream(spark, base_dir), root, root + "/checkpoint")
-    return s.read_current_monthly(spark, root)
+    sale_streams.current_monthly(_sales_stream(spark, base_dir), root, root + "/checkpoint")
+    return sale_streams.read_current_monthly(spark, root)
 
 
 def customer_rfm_incremental(spark, base_dir):
-    from salescope.streaming import sales as s
     root = _out(spark, "sales_rfm")
-    s.customer_rfm(_sales_stream(spark, base_dir), root, root + "/checkpoint")
-    return s.read_customer_rfm(spark, root)
+    sale_streams.customer_rfm(_sales_stream(spark, base_dir), root, root + "/checkpoint")
+    return sale_streams.read_customer_rfm(spark, root)
 
 
 # Models, sample data and the full report
 def customer_clusters(spark, base_dir):
-    from salescope.operators.models import customer_clusters as clusters
-    return clusters(_sales(spark, base_dir))
+    return models.customer_clusters(_sales(spark, base_dir))
 
 
 def revenue_forecast(spark, base_dir):
-    from salescope.operators.models import revenue_forecast as forecast
-    return forecast(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
+    return models.revenue_forecast(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
 
 
 def generate_sales(spark, base_dir, seed: int = 42):
     """Generate as many rows as the sales table holds, from the margin
     catalogue; write them as CSV and JSON and log a summary."""
-    import logging
-    from salescope.operators.generate import generate_sales as generate
-    from salescope.sources.files import csv_write as write_csv, json_write as write_json, parquet_load
     n = _sales(spark, base_dir).count()
-    df = generate(spark, read_table(spark, base_dir, "category_margins"), n=n, seed=seed)
+    df = generate.generate_sales(spark, read_table(spark, base_dir, "category_margins"), n=n, seed=seed)
     out = _out(spark, "generated_sales")
     df.write.parquet(out + "/parquet")
-    generated = parquet_load(spark, out + "/parquet")
-    write_csv(generated, out + "/csv")
-    write_json(generated, out + "/json")
+    generated = files.parquet_load(spark, out + "/parquet")
+    files.csv_write(generated, out + "/csv")
+    files.json_write(generated, out + "/json")
     summary = overview.dataset_summary(generated).first()
-    logging.getLogger(__name__).info("generated sales: %s", summary.asDict())
+    log.info("generated sales: %s", summary.asDict())
     print(f"Generated {summary.row_count} sales from {summary.first_date} to {summary.last_date}: "
           f"{summary.unique_customers} customers, revenue {summary.total_revenue:,.2f}, "
           f"mean age {summary.mean_age:.1f}, mean sale {summary.mean_sale:,.2f}")
@@ -468,15 +445,13 @@ def generate_sales(spark, base_dir, seed: int = 42):
 
 
 def retail_report_run(spark, base_dir):
-    from salescope.plans.report import run_report
-    return run_report(spark, _sales(spark, base_dir), read_table(spark, base_dir, "export_lines"),
+    return report.run_report(spark, _sales(spark, base_dir), read_table(spark, base_dir, "export_lines"),
                       _out(spark, "retail_report"))
 
 
 # Further analyses
 def payment_method_mix(spark, base_dir):
-    from salescope.operators.payments import payment_method_mix as mix
-    return mix(read_table(spark, base_dir, "pos_transactions"))
+    return payments.payment_method_mix(read_table(spark, base_dir, "pos_transactions"))
 
 
 def customer_purchase_gaps(spark, base_dir):
@@ -489,6 +464,5 @@ def product_price_changes(spark, base_dir):
 
 
 def store_sales_reconciliation(spark, base_dir):
-    from salescope.operators.payments import store_sales_reconciliation as reconcile
-    return reconcile(read_table(spark, base_dir, "export_lines"),
+    return payments.store_sales_reconciliation(read_table(spark, base_dir, "export_lines"),
                      read_table(spark, base_dir, "pos_transactions"))

@@ -16,8 +16,10 @@ from salescope.sources.tables import read_table
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def tables(spark, request):
     base = os.path.join(data_root(), request.param)
-    return (read_table(spark, base, "retail_sales").cache(),
-            read_table(spark, base, "customer_profiles"))
+    sales = read_table(spark, base, "retail_sales").cache()
+    yield sales, read_table(spark, base, "customer_profiles")
+    # Later tests inspect scan plans of the same files, so drop the cache.
+    sales.unpersist(blocking=True)
 
 
 def _sum(df, col):
