@@ -11,10 +11,14 @@ BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes and the
-    projected columns); it never runs a job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    projected columns); it never runs a job.  None where the session gives no
+    access to the plan (for example a Spark Connect client)."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return None
     return int(size if isinstance(size, int) else size.toString())
 
 
@@ -27,7 +31,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     ``max_rows + 1`` of them.  A larger table keeps the ordinary shuffle
     join chosen by the planner.
     """
-    if estimated_bytes(df) <= max_bytes:
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate <= max_bytes:
         return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -54,19 +54,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh local folder chosen, as tests and single-machine runs need.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A Spark Connect client has no local SparkContext: the server's
+        # setting is the only source, and it must be set there.
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set on the Spark Connect server")
+        return root
     if not root:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            root = jsc_dir.get()
+        current = context._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            root = current.get()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="salescope-")
         log.warning("spark.checkpoint.dir unset in local mode; using %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
