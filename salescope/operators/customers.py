@@ -515,6 +515,14 @@ def approx_monthly_customers(sales: DataFrame, lg_k: int = SKETCH_LG_K,
             .orderBy("month"))
 
 
+HEAVY_HITTER_CUSTOMERS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM retail_sales)
+SELECT customer_id, CAST(count(*) AS DOUBLE) AS estimated_rows
+FROM retail_sales, n WHERE customer_id IS NOT NULL
+GROUP BY customer_id, n.n HAVING count(*) > n.n * 0.01
+"""
+
+
 def heavy_hitter_customers(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Customer ids holding more than ``share`` of all sale rows, with their
     row counts.

@@ -48,6 +48,7 @@ CASES = {
     "city_category_profit": (customers.city_category_profit, [S, "customer_profiles"]),
     "customer_360": (customers.customer_360, [S, "customer_profiles"]),
     "headline_insights": (customers.headline_insights, [S]),
+    "heavy_hitter_customers": (customers.heavy_hitter_customers, [S]),
     "profit_overall": (profit.profit_overall, [S]),
     "profit_by_category": (profit.profit_by_category, [S]),
     "profit_by_month": (profit.profit_by_month, [S]),
