@@ -305,11 +305,11 @@ def json_write(spark, base_dir):
 
 
 def parquet_write(spark, base_dir):
-    """Export by month into a new folder of this run, then export again over
-    it: the second export replaces the first as a whole."""
+    """Export the sales by month into a new folder of this run, then export
+    them again over it: the second export replaces the first as a whole."""
     out = _out(spark, "parquet_export")
     sales = _sales(spark, base_dir)
-    files.parquet_write(sales.where(F.col("sale_date").isNotNull()).limit(1), out)
+    files.parquet_write(sales, out)
     files.parquet_write(sales, out, mode="overwrite")
     return files.parquet_load(spark, out, files.EXPORT_SCHEMA_WITH_MONTH)
 
