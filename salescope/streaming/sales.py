@@ -39,6 +39,11 @@ ID_BLOCK = 1_000_000
 # Largest list of partition values collected to prune a read; beyond it the
 # read is not pruned.
 PRUNE_LIST_LIMIT = 10_000
+# Every this many epochs a log is compacted into a snapshot, so that reads
+# take the newest snapshot plus the epochs after it, not the whole history.
+SNAPSHOT_EVERY = 64
+_MARK_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+LAST_EPOCH = 2 ** 62
 
 
 def sales_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -69,8 +74,42 @@ def _dynamic_write(df: DataFrame, path: str, *partition_cols: str) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType,
+             upto_epoch: int) -> DataFrame:
+    """Entries of an epoch-partitioned log up to and including ``upto_epoch``:
+    the newest snapshot taken at or below that epoch plus the epochs after it.
+
+    Snapshots are committed by a row in a small marker table, so finding the
+    newest one never reads snapshot data.
+    """
+    marks = read_or_empty(spark, log_path + "_snapshot_marks", _MARK_SCHEMA)
+    last = marks.where(F.col("upto") <= upto_epoch).agg(F.max("upto")).first()[0]
+    log = read_or_empty(spark, log_path, schema).where(F.col("epoch") <= upto_epoch)
+    if last is None:
+        return log
+    snap_schema = T.StructType(schema.fields + [T.StructField("upto", T.LongType())])
+    snap = (read_or_empty(spark, log_path + "_snapshots", snap_schema)
+            .where(F.col("upto") == last).drop("upto"))
+    return log.where(F.col("epoch") > last).unionByName(snap)
+
+
+def snapshot_log(spark: SparkSession, log_path: str, schema: T.StructType, epoch: int,
+                 compact, partition_col: str, every: int = SNAPSHOT_EVERY) -> None:
+    """After every ``every`` epochs, write ``compact`` of the log up to
+    ``epoch`` as the snapshot ``upto=epoch`` and then commit it with a marker
+    row.  A replayed epoch rewrites the same snapshot; nothing is deleted."""
+    if (epoch + 1) % every:
+        return
+    rows = compact(read_log(spark, log_path, schema, epoch)).withColumn(
+        "upto", F.lit(epoch).cast("long"))
+    _dynamic_write(rows, log_path + "_snapshots", "upto", partition_col)
+    _dynamic_write(spark.createDataFrame([(epoch,)], _MARK_SCHEMA).withColumn("_upto", F.col("upto")),
+                   log_path + "_snapshot_marks", "_upto")
+
+
 def apply_versions(batch: DataFrame, versions_path: str, epoch: int,
-                   id_block: int = ID_BLOCK) -> tuple[DataFrame, DataFrame]:
+                   id_block: int = ID_BLOCK,
+                   snapshot_every: int = SNAPSHOT_EVERY) -> tuple[DataFrame, DataFrame]:
     """Record the batch's winning versions; returns (winners, replaced).
 
     winners: batch rows that become the current version of their id.
@@ -81,7 +120,7 @@ def apply_versions(batch: DataFrame, versions_path: str, epoch: int,
     checkpoint_root(spark)
     block = F.floor(F.col("id") / id_block).cast("long")
     b = _latest(batch.select(*SALES_COLUMNS)).withColumn("id_block", block).checkpoint()
-    log = read_or_empty(spark, versions_path, VERSION_SCHEMA).where(F.col("epoch") < epoch)
+    log = read_log(spark, versions_path, VERSION_SCHEMA, epoch - 1)
     blocks = _partition_values(b, "id_block")
     if blocks is not None:
         log = log.where(F.col("id_block").isin(blocks))
@@ -95,12 +134,15 @@ def apply_versions(batch: DataFrame, versions_path: str, epoch: int,
                         F.col("loaded_at").alias("replaced_at")).checkpoint())
     _dynamic_write(winners.withColumn("epoch", F.lit(epoch).cast("long")), versions_path,
                    "id_block", "epoch")
+    snapshot_log(spark, versions_path, VERSION_SCHEMA, epoch, _latest, "id_block",
+                 snapshot_every)
     return winners.drop("id_block"), replaced
 
 
 def current_rows(spark: SparkSession, versions_path: str) -> DataFrame:
     """The current version of every id recorded in the log."""
-    return _latest(read_or_empty(spark, versions_path, VERSION_SCHEMA).drop("epoch", "id_block"))
+    return _latest(read_log(spark, versions_path, VERSION_SCHEMA, LAST_EPOCH)
+                   .drop("epoch", "id_block"))
 
 
 # --- monthly revenue and profit ---------------------------------------------
@@ -118,9 +160,10 @@ def _monthly_delta(rows: DataFrame, sign: int) -> DataFrame:
                  (F.count(p) * sign).alias("profit_rows")))
 
 
-def _monthly_batch(root: str):
+def _monthly_batch(root: str, snapshot_every: int = SNAPSHOT_EVERY):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id)
+        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id,
+                                           snapshot_every=snapshot_every)
         delta = (_monthly_delta(winners, 1)
                  .unionByName(_monthly_delta(replaced.drop("replaced_at"), -1))
                  .groupBy("month").agg(*[F.sum(c).alias(c) for c in
@@ -132,12 +175,13 @@ def _monthly_batch(root: str):
     return run
 
 
-def current_monthly(stream: DataFrame, root: str, checkpoint: str) -> None:
+def current_monthly(stream: DataFrame, root: str, checkpoint: str,
+                    snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Keep monthly transactions, revenue and profit over the current rows.
 
     Each batch writes a delta per month: plus the new current versions,
     minus the versions they replace."""
-    run_available(stream.writeStream.foreachBatch(_monthly_batch(root))
+    run_available(stream.writeStream.foreachBatch(_monthly_batch(root, snapshot_every))
                   .option("checkpointLocation", checkpoint))
 
 
@@ -166,7 +210,15 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("long")
 
 
-def _rfm_batch(root: str, buckets: int):
+def _compact_customer_log(log: DataFrame) -> DataFrame:
+    """Per (bucket, id) the latest entry, kept only when it is live: older
+    entries of the id in that bucket can no longer matter."""
+    w = Window.partitionBy("bucket", "id").orderBy(F.col("loaded_at").desc(), F.col("live").desc())
+    return (log.withColumn("_rn", F.row_number().over(w))
+            .where("_rn = 1 AND live").drop("_rn"))
+
+
+def _rfm_batch(root: str, buckets: int, snapshot_every: int = SNAPSHOT_EVERY):
     """One micro-batch of the customer RFM job.
 
     Besides the version log, the job keeps a log by customer bucket: every
@@ -177,7 +229,8 @@ def _rfm_batch(root: str, buckets: int):
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id)
+        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id,
+                                           snapshot_every=snapshot_every)
         cols = ["id", "customer_id", "sale_date", "total_sale", "loaded_at"]
         live = winners.select(*cols, F.lit(True).alias("live"))
         dead = replaced.select("id", "customer_id", F.lit(None).cast("date").alias("sale_date"),
@@ -188,7 +241,7 @@ def _rfm_batch(root: str, buckets: int):
         log_path = os.path.join(root, "customer_rows")
         _dynamic_write(entries, log_path, "bucket", "epoch")
         touched = entries.select("customer_id", "bucket").distinct().checkpoint()
-        log = read_or_empty(spark, log_path, CUSTOMER_LOG_SCHEMA).where(F.col("epoch") <= epoch_id)
+        log = read_log(spark, log_path, CUSTOMER_LOG_SCHEMA, epoch_id)
         touched_buckets = _partition_values(touched, "bucket")
         if touched_buckets is not None:
             log = log.where(F.col("bucket").isin(touched_buckets))
@@ -210,16 +263,18 @@ def _rfm_batch(root: str, buckets: int):
                         F.lit(None).cast("date").alias("last_date"), "bucket"))
         upsert(spark, os.path.join(root, "customers"), agg.unionByName(gone), ["customer_id"],
                "bucket")
+        snapshot_log(spark, log_path, CUSTOMER_LOG_SCHEMA, epoch_id, _compact_customer_log,
+                     "bucket", snapshot_every)
     return run
 
 
 def customer_rfm(stream: DataFrame, root: str, checkpoint: str,
-                 buckets: int = CUSTOMER_BUCKETS) -> None:
+                 buckets: int = CUSTOMER_BUCKETS, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Keep per-customer frequency, spend and last purchase current.
 
     Only customers touched by a batch (by a new version or a retracted one)
     are recomputed, from their current rows, and upserted by customer id."""
-    run_available(stream.writeStream.foreachBatch(_rfm_batch(root, buckets))
+    run_available(stream.writeStream.foreachBatch(_rfm_batch(root, buckets, snapshot_every))
                   .option("checkpointLocation", checkpoint))
 
 

@@ -95,10 +95,11 @@ def sales_run(spark, odd):
     _drop(landing, chunks, 0, 3)
 
     def run():
+        # Small snapshot intervals so that reads combine snapshots and epochs.
         S.current_monthly(S.sales_stream(spark, landing, max_files_per_trigger=1), root_m,
-                          os.path.join(root_m, "ck"))
-        S.customer_rfm(S.sales_stream(spark, landing, max_files_per_trigger=2), root_r,
-                       os.path.join(root_r, "ck"))
+                          os.path.join(root_m, "ck"), snapshot_every=2)
+        S.customer_rfm(S.sales_stream(spark, landing, max_files_per_trigger=1), root_r,
+                       os.path.join(root_r, "ck"), snapshot_every=3)
 
     run()
     _drop(landing, chunks, 3, 5)
@@ -125,7 +126,7 @@ def test_replayed_monthly_batch_is_idempotent(spark, odd):
     root = tempfile.mkdtemp(prefix="salescope-monthly-replay-")
     rows = spark.read.parquet(os.path.join(odd, "retail_sales.parquet"))
     a, b = rows.where("id % 2 = 0"), rows.where("id % 2 = 1")
-    sink = S._monthly_batch(root)
+    sink = S._monthly_batch(root, snapshot_every=1)
     sink(a, 0)
     sink(b, 1)
     once = sorted(map(str, S.read_current_monthly(spark, root).collect()))
@@ -136,7 +137,8 @@ def test_replayed_monthly_batch_is_idempotent(spark, odd):
 
 
 
-def test_correction_moving_a_sale_between_customers(spark):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 64])
+def test_correction_moving_a_sale_between_customers(spark, snapshot_every):
     import datetime as dt
     from salescope.operators.customers import rfm_customer_scores
     from salescope.operators.quality import sales_current_rows
@@ -152,7 +154,7 @@ def test_correction_moving_a_sale_between_customers(spark):
                [row(1, 8, 10.0, 3), row(2, 7, 20.0, 2)],
                [row(2, 9, 20.0, 4)]]
     root = tempfile.mkdtemp(prefix="salescope-rfm-move-")
-    sink = S._rfm_batch(root, buckets=4)
+    sink = S._rfm_batch(root, buckets=4, snapshot_every=snapshot_every)
     seen = []
     for epoch, rows in enumerate(batches):
         df = spark.createDataFrame(rows, SALES_SCHEMA)
