@@ -13,6 +13,12 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
+def normalize_nfc(c: str | Column) -> Column:
+    """The text in Unicode NFC (Arrow-batched pandas; Spark has no built-in)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return _nfc(col)
+
+
 def normalize_city(c: str | Column) -> Column:
     """Unicode NFC, trimmed of spaces, lower-cased.
 

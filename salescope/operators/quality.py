@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescope.functions.dates import month_key
 from salescope.functions.joins import bounded_broadcast
 from salescope.functions.money import is_refund
-from salescope.functions.text import lower_trim
+from salescope.functions.text import lower_trim, normalize_nfc
 from salescope.operators.profiles import latest_per_key
 from salescope.schema import SALES_COLUMNS
 
@@ -212,3 +212,85 @@ def sales_load_lateness(sales: DataFrame, late_days: int = 2) -> DataFrame:
             .select("month", "rows", "late_rows",
                     (F.col("late_rows") / F.col("rows")).alias("late_share"), "max_delay_days")
             .orderBy("month"))
+
+
+PROFILE_RULES = ["null_email", "long_email", "null_city", "untidy_city", "null_gender",
+                 "nonstandard_gender", "unknown_gender", "null_age", "age_out_of_range",
+                 "signup_after_update", "repeated_version"]
+
+PROFILE_VALIDATION_SQL = """
+WITH p AS (SELECT *,
+             nfc_normalize(city) AS nfc_city,
+             lower(trim(gender)) AS g FROM customer_profiles),
+     rep AS (SELECT coalesce(sum(c), 0) AS n FROM (SELECT count(*) AS c FROM customer_profiles
+                                                    GROUP BY customer_id, updated_at
+                                                    HAVING count(*) > 1) t),
+     c AS (SELECT count(*) AS total,
+                  count(*) FILTER (WHERE email IS NULL) AS null_email,
+                  count(*) FILTER (WHERE length(email) > 150) AS long_email,
+                  count(*) FILTER (WHERE city IS NULL) AS null_city,
+                  count(*) FILTER (WHERE city <> trim(city) OR city <> nfc_city
+                                   OR (city = upper(city) AND city <> lower(city))
+                                   OR (city = lower(city) AND city <> upper(city))) AS untidy_city,
+                  count(*) FILTER (WHERE gender IS NULL) AS null_gender,
+                  count(*) FILTER (WHERE g IN ('male', 'female', 'm', 'f')
+                                   AND gender NOT IN ('Male', 'Female')) AS nonstandard_gender,
+                  count(*) FILTER (WHERE gender IS NOT NULL
+                                   AND g NOT IN ('male', 'female', 'm', 'f')) AS unknown_gender,
+                  count(*) FILTER (WHERE age IS NULL) AS null_age,
+                  count(*) FILTER (WHERE age IS NOT NULL AND (age < 16 OR age > 100))
+                      AS age_out_of_range,
+                  count(*) FILTER (WHERE signup_date > CAST(updated_at AS DATE))
+                      AS signup_after_update
+           FROM p)
+SELECT rule, CAST(failed_rows AS BIGINT) AS failed_rows,
+       failed_rows / nullif(total, 0) AS failed_share
+FROM (SELECT total, null_email, long_email, null_city, untidy_city, null_gender,
+             nonstandard_gender, unknown_gender, null_age, age_out_of_range, signup_after_update,
+             (SELECT n FROM rep) AS repeated_version FROM c)
+UNPIVOT (failed_rows FOR rule IN (null_email, long_email, null_city, untidy_city, null_gender,
+         nonstandard_gender, unknown_gender, null_age, age_out_of_range, signup_after_update,
+         repeated_version))
+"""
+
+
+def profile_validation(profiles: DataFrame) -> DataFrame:
+    """How many customer profile rows break each data rule, and their share.
+
+    Rules: missing or over-long (over 150 characters) email; missing city,
+    or a city that is padded, not in Unicode NFC, or written all in upper or
+    all in lower case; missing gender, a recognisable but non-standard
+    gender code (male, F, ...), or an unknown one; missing or implausible
+    age (outside 16..100); a signup date after the version's update time;
+    and repeated versions (rows whose customer and update time occur more
+    than once, counting all of them).  One scan for the row rules; the
+    repeated versions come back as a scalar subquery."""
+    g = lower_trim("gender")
+    city = F.col("city")
+    nfc_city = normalize_nfc(city)
+    rules = {
+        "null_email": F.col("email").isNull(),
+        "long_email": F.length("email") > 150,
+        "null_city": city.isNull(),
+        "untidy_city": (city != F.trim(city)) | (city != nfc_city)
+        | ((city == F.upper(city)) & (city != F.lower(city)))
+        | ((city == F.lower(city)) & (city != F.upper(city))),
+        "null_gender": F.col("gender").isNull(),
+        "nonstandard_gender": g.isin("male", "female", "m", "f")
+        & ~F.col("gender").isin("Male", "Female"),
+        "unknown_gender": F.col("gender").isNotNull() & ~g.isin("male", "female", "m", "f"),
+        "null_age": F.col("age").isNull(),
+        "age_out_of_range": F.col("age").isNotNull()
+        & ((F.col("age") < 16) | (F.col("age") > 100)),
+        "signup_after_update": F.col("signup_date") > F.to_date("updated_at"),
+    }
+    repeated = (profiles.groupBy("customer_id", "updated_at").agg(F.count(F.lit(1)).alias("c"))
+                .where(F.col("c") > 1).agg(F.coalesce(F.sum("c"), F.lit(0))).scalar())
+    counts = profiles.agg(F.count(F.lit(1)).alias("_total"),
+                          *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+                            for name, cond in rules.items()])
+    counts = counts.withColumn("repeated_version", repeated.cast("long"))
+    long = counts.unpivot("_total", PROFILE_RULES, "rule", "failed_rows")
+    return long.select("rule", F.col("failed_rows").cast("long"),
+                       F.try_divide(F.col("failed_rows"), F.col("_total")).cast("double")
+                       .alias("failed_share"))

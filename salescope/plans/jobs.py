@@ -466,3 +466,7 @@ def product_price_changes(spark, base_dir):
 def store_sales_reconciliation(spark, base_dir):
     return payments.store_sales_reconciliation(read_table(spark, base_dir, "export_lines"),
                      read_table(spark, base_dir, "pos_transactions"))
+
+
+def profile_validation(spark, base_dir):
+    return quality.profile_validation(read_table(spark, base_dir, "customer_profiles"))

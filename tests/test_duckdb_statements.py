@@ -65,6 +65,7 @@ CASES = {
     "payment_method_mix": (payments.payment_method_mix, ["pos_transactions"]),
     "customer_purchase_gaps": (customers.customer_purchase_gaps, [S]),
     "product_price_changes": (categories.product_price_changes, [S, "products"]),
+    "profile_validation": (quality.profile_validation, ["customer_profiles"]),
 }
 SQL = {name: getattr(mod, name.upper() + "_SQL") for name, mod in [
     (n, __import__(fn.__module__, fromlist=["x"])) for n, (fn, _) in CASES.items()]}
