@@ -70,7 +70,11 @@ def _partition_values(df: DataFrame, column: str) -> list | None:
 
 
 def _dynamic_write(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df``; rows are clustered by
+    partition first, so each partition gets one file per batch instead of
+    one per task."""
+    (df.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
