@@ -1,0 +1,41 @@
+"""Connected components of a large edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salescope.llm.tables import checkpoint_root
+
+
+def _pull(edges: DataFrame) -> DataFrame:
+    """Tie the larger neighbours of every node to its smallest neighbour (or itself)."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _gather(edges: DataFrame) -> DataFrame:
+    """Tie every node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    others = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return others.unionByName(least.select("a", F.col("m").alias("b")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``component`` (its smallest node) for every node with an edge.
+
+    ``edges`` has the integer columns a and b, in any order; loops and repeated edges do no
+    harm.  Edges are rewritten into stars, which takes a number of rounds that grows with
+    the logarithm of a component's size; each round is checkpointed in the shared folder.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        edges = _gather(_pull(edges)).distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+                .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = state
