@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.session import checkpoint_root, work_dir
 from salescope.sources.tables import read_table
 
-__all__ = ["checkpoint_root", "held_out", "read_table", "stored", "work_dir"]
+__all__ = ["checkpoint_root", "held_out", "let", "read_table", "stored", "work_dir"]
 
 FOLDS = 5
 
@@ -19,6 +21,14 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often the body uses it.
+
+    A plain column would be copied into every use, also into functions of array elements.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work area and read it back.
 
