@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of a component's size; each round is checkpointed in the shared folder.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
+        .distinct().checkpoint()
     before = None
     while True:
         edges = _gather(_pull(edges)).distinct().checkpoint()
