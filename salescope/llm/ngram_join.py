@@ -6,10 +6,9 @@ only cells that can reach the similarity are computed:
 1. Documents with equal n-gram sets become one row of the matrix.
 2. Each row enters the product with its rarest n-grams only, as many as every similar row
    must share at least one of.  Which n-grams are common is taken from a sketch of fixed size.
-3. Columns are dealt out in blocks.  A column with few rows yields its pairs of rows, less
-   those that their sizes and positions rule out; their overlaps are then counted over the
-   whole sets.  The rows of a crowded column meet in tiles instead, as blocks of a matrix
-   product, and a tile returns just enough links to connect what belongs together.
+3. Columns are dealt out.  The rows of a column that its sizes and positions leave possible
+   partners form a block.  Blocks are multiplied in tiles of bounded size, over the rows'
+   whole sets, and a tile returns just enough links to connect what belongs together.
 4. Links are joined into components.
 """
 
@@ -34,10 +33,12 @@ MIN_PERCENT = 85
 SKETCH_BITS = 22
 REPORTED_SLOTS = 8_192
 KNOWN_SLOTS = 65_536
-# Rows of a column up to which all its pairs are listed.
+# Rows of a column up to which possible partners are told from sizes and positions.
 CROWDED_COLUMN = 32
 TILE_ROWS = 512
 TILE_COLUMNS = 4_096
+# Slots of the filter that picks the documents whose whole sets are needed (a prime number).
+FILTER_SLOTS = 8_388_593
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -98,51 +99,54 @@ def _with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         run, "doc_id long, n long, h1 long, h2 long, prefix array<long>")
 
 
-def _column_pairs(percent: int, crowded_column: int):
-    """Reads (gram, n, pos, row) sorted by gram and n; returns pairs of rows, or for a
-    crowded column the pairs of its first row with all others, marked crowded."""
+def _column_blocks(percent: int, crowded_column: int):
+    """Reads (gram, n, pos, row) sorted by gram and n; returns the rows of each column that
+    may be similar to another of its rows, all under the first of them.
+
+    In a column of up to ``crowded_column`` rows that is decided from sizes and positions; a
+    longer one is returned whole, also when it runs over many batches.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = np.zeros((4, 0), np.int64)
         hub: tuple[int, int] | None = None       # gram and first row of an open crowded column
 
-        def pairs(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
+        def blocks(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal waiting, hub
+            waiting = rows[:, :0]
+            if not rows.shape[1]:
+                return
             gram, n, pos, row = rows
-            starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, int)
+            starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
             lengths = np.diff(np.append(starts, len(gram)))
             first = np.repeat(row[starts], lengths)
             crowded = np.repeat(lengths > crowded_column, lengths)
-            if hub is not None and len(gram) and gram[0] == hub[0]:
+            if hub is not None and gram[0] == hub[0]:
                 first[:lengths[0]], crowded[:lengths[0]] = hub[1], True
-            elif len(gram):
-                hub = None
-            done = len(gram)
-            if not last and len(gram):
+            hub, done = None, len(gram)
+            if not last:
                 if crowded[-1]:
                     hub = (gram[-1], first[-1])
                 else:
                     done = starts[-1]
-            out = [(first[:done][crowded[:done]], row[:done][crowded[:done]], True)]
-            for step in range(1, min(crowded_column, max(lengths, default=1))):
-                at = np.flatnonzero((gram[step:done] == gram[:done - step]) & ~crowded[:max(0, done - step)]) \
-                    if done > step else np.zeros(0, int)
+                    waiting = rows[:, done:]
+            kept = crowded[:done].copy()
+            for step in range(1, min(crowded_column, max(lengths))):
+                at = np.flatnonzero((gram[step:done] == gram[:max(0, done - step)]) & ~crowded[:max(0, done - step)])
                 small, large = n[at], n[at + step]
-                most = 1 + np.minimum(small - pos[at], large - pos[at + step]) - 1
-                fits = (100 * small >= percent * large) & ((100 + percent) * most >= percent * (small + large))
-                out.append((row[at][fits], row[at + step][fits], False))
-            waiting = rows[:, done:]
-            a, b = (np.concatenate([x[i] for x in out]) for i in (0, 1))
-            marks = np.concatenate([np.full(len(x[0]), x[2]) for x in out])
-            keep = np.flatnonzero(a != b)
-            a, b, marks = a[keep], b[keep], marks[keep]
-            if len(a):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(marks)], names=["a", "b", "crowded"])
+                most = np.minimum(small - pos[at], large - pos[at + step])
+                fits = at[(100 * small >= percent * large) & ((100 + percent) * most >= percent * (small + large))]
+                kept[fits] = kept[fits + step] = True
+            found = np.flatnonzero(kept)
+            _, at, column = np.unique(gram[found], return_index=True, return_inverse=True)
+            block = np.where(crowded[found], first[found], row[found][at][column])
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(row[found]), pa.array(n[found])],
+                                                 names=["block", "row", "n"])
 
         for batch in batches:
             rows = np.stack([c.to_numpy() for c in batch.columns])
-            yield from pairs(np.concatenate([waiting, rows], axis=1), last=False)
-        yield from pairs(waiting, last=True)
+            yield from blocks(np.concatenate([waiting, rows], axis=1), last=False)
+        yield from blocks(waiting, last=True)
     return run
 
 
@@ -195,16 +199,15 @@ def _fraction(row: str) -> Column:
     return F.pmod(F.xxhash64(row), F.lit(1 << 20)) / F.lit(1 << 20)
 
 
-def _crowded_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the rows of crowded columns in tiles of at most about TILE_ROWS by TILE_ROWS.
+def _tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """Deal out the rows of each block in tiles of at most about twice TILE_ROWS rows.
 
-    Columns with a row in common form one group.  Its rows are cut into chunks by size, and
-    only chunks whose sizes allow the similarity form a tile.
+    Blocks are cut into chunks by size, and only chunks whose sizes allow the similarity
+    form a tile.
     """
-    groups = connected_components(stars).withColumnsRenamed({"node": "row", "component": "block"})
-    rows = stored(groups.join(sets, "row").withColumn("n", F.size("grams")), "crowded-rows")
-    by_size = rows.groupBy("block", "n").agg(F.count("*").alias("rows")).withColumn(
-        "before", F.sum("rows").over(Window.partitionBy("block").orderBy("n")) - F.col("rows"))
+    by_size = rows.groupBy("block", "n").agg(F.count("*").alias("rows"))
+    in_order = Window.partitionBy("block").orderBy("n")
+    by_size = by_size.withColumn("before", F.sum("rows").over(in_order) - F.col("rows"))
     chunked = rows.join(by_size, ["block", "n"]).withColumn(
         "chunk", F.floor((F.col("before") + _fraction("row") * F.col("rows")) / TILE_ROWS)).drop("rows", "before")
     chunks = chunked.groupBy("block", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -214,8 +217,30 @@ def _crowded_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     sides = tiles.select("block", "i", "j", F.explode(F.when(F.col("i") == F.col("j"), F.array(F.lit(0)))
                                                       .otherwise(F.array(F.lit(0), F.lit(1)))).alias("side")) \
         .withColumn("chunk", F.when(F.col("side") == 0, F.col("i")).otherwise(F.col("j")))
-    return chunked.join(sides, ["block", "chunk"]).select("block", "i", "j", "side", "row", "grams") \
-        .groupBy("block", "i", "j").applyInArrow(_tile_links(percent), "a long, b long")
+    return chunked.join(sides, ["block", "chunk"]).select("block", "i", "j", "side", "row")
+
+
+def _whole_sets(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Whole n-gram sets of the documents in some block.
+
+    They are picked where they lie by a filter of fixed size, so that no text is shuffled; it
+    may let others through, which do no harm.
+    """
+    marks = rows.select(F.pmod("row", F.lit(FILTER_SLOTS)).alias("slot")).groupBy(F.expr("slot div 32").alias("at")) \
+        .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 AS int)))").alias("bits")).toPandas()
+    wanted = np.zeros(FILTER_SLOTS // 32 + 1, np.uint32)
+    wanted[marks["at"]] = marks["bits"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(0).to_numpy() % FILTER_SLOTS
+            picked = batch.filter(pa.array((wanted[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1))
+            for at in range(0, len(picked), 1024):
+                part = picked.slice(at, 1024)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), _list_array(list(_document_sets(part.column(1), width)))], names=["row", "grams"])
+
+    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "row long, grams array<long>")
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
@@ -232,32 +257,18 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = M
     known = stored(_with_prefixes(docs, width, percent), "ngram-prefixes")
     kinds = ["n", "h1", "h2"]
     matrix = stored(known.where("n > 0 AND doc_id IS NOT NULL").groupBy(*kinds)
-                    .agg(F.min(F.struct("doc_id", "prefix")).alias("row"))
-                    .select(*kinds, F.col("row.doc_id").alias("row"), F.col("row.prefix").alias("prefix")), "ngram-rows")
-    entries = matrix.select("n", "row", F.posexplode("prefix").alias("pos", "gram")).select(
-        "gram", "n", F.col("pos").cast("long").alias("pos"), "row")
-    found = entries.repartition("gram").sortWithinPartitions("gram", "n", "row").mapInArrow(
-        _column_pairs(percent, crowded_column), "a long, b long, crowded boolean")
-    found = stored(found.distinct(), "ngram-pairs")
-    # Only documents in some pair need their whole sets.
-    wanted = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), _list_array(list(_document_sets(part.column(1), width)))], names=["row", "grams"])
-
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(whole_sets, "row long, grams array<long>"), "ngram-sets")
-    overlap = F.size(F.array_intersect("x.grams", "y.grams"))
-    pairs = found.where("NOT crowded").join(sets.alias("x"), F.col("a") == F.col("x.row")) \
-        .join(sets.alias("y"), F.col("b") == F.col("y.row")) \
-        .where((100 + percent) * overlap >= percent * (F.size("x.grams") + F.size("y.grams"))).select("a", "b")
-    links = pairs.unionByName(_crowded_links(found.where("crowded").select("a", "b"), sets, percent))
+                    .agg(F.min("doc_id").alias("row")), "ngram-rows")
+    entries = known.join(matrix.select("row"), F.col("doc_id") == F.col("row")) \
+        .select("n", "row", F.posexplode("prefix").alias("pos", "gram")) \
+        .select("gram", "n", F.col("pos").cast("long").alias("pos"), "row")
+    blocks = entries.repartition("gram").sortWithinPartitions("gram", "n", "row").mapInArrow(
+        _column_blocks(percent, crowded_column), "block long, row long, n long")
+    blocks = stored(blocks.distinct(), "ngram-blocks")
+    sets = _whole_sets(docs, blocks, width)
+    links = _tiles(blocks, percent).join(sets, "row").groupBy("block", "i", "j") \
+        .applyInArrow(_tile_links(percent), "a long, b long")
     components = connected_components(links)
-    return known.select("doc_id", *kinds).join(matrix.drop("prefix"), kinds, "left") \
+    return known.select("doc_id", *kinds).join(matrix, kinds, "left") \
         .join(components, F.col("row") == F.col("node"), "left") \
         .select("doc_id", F.col("n").alias("n_shingles"),
                 F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "row", "doc_id")).alias("component_id"))
