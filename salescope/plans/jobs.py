@@ -426,10 +426,9 @@ def revenue_forecast(spark, base_dir):
     return models.revenue_forecast(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
 
 
-def generate_sales(spark, base_dir, seed: int = 42):
-    """Generate as many rows as the sales table holds, from the margin
-    catalogue; write them as CSV and JSON and log a summary."""
-    n = _sales(spark, base_dir).count()
+def generate_sales(spark, base_dir, n: int = 10_000, seed: int = 42):
+    """Generate ``n`` sale rows from the margin catalogue; write them as CSV
+    and JSON and log a summary."""
     df = generate.generate_sales(spark, read_table(spark, base_dir, "category_margins"), n=n, seed=seed)
     out = _out(spark, "generated_sales")
     df.write.parquet(out + "/parquet")
