@@ -31,12 +31,12 @@ MIN_PERCENT = 85
 # Slots of the n-gram frequency sketch; each task reports its fullest ones, and the fullest
 # of all are known to every task.
 SKETCH_BITS = 22
-REPORTED_SLOTS = 8_192
-KNOWN_SLOTS = 65_536
+REPORTED_SLOTS = 32_768
+KNOWN_SLOTS = 262_144
 # Rows of a column up to which possible partners are told from sizes and positions.
 CROWDED_COLUMN = 32
-TILE_ROWS = 512
-TILE_COLUMNS = 4_096
+TILE_ROWS = 2_048
+TILE_COLUMNS = 2_048
 # Slots of the filter that picks the documents whose whole sets are needed (a prime number).
 FILTER_SLOTS = 8_388_593
 
@@ -175,23 +175,17 @@ def _tile_links(percent: int):
             panel[owner[own], column[own] - start] = 1
             overlap += panel[left_at] @ panel[right_at].T
         total = offsets[left_at][:, None] + offsets[right_at][None, :]
-        linked = np.argwhere((100 + percent) * overlap.astype(np.int64) >= percent * total)
-        parent = np.arange(len(rows))
-
-        def root(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        kept = []
-        for i, j in linked:
-            x, y = root(left_at[i]), root(right_at[j])
-            if x != y:
-                parent[max(x, y)] = min(x, y)
-                kept.append((rows[left_at[i]], rows[right_at[j]]))
-        a, b = np.array(kept, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        linked = (100 + percent) * overlap.astype(np.int64) >= percent * total
+        # Every row takes the smallest number among the rows linked to it, until none changes.
+        label = np.arange(len(rows))
+        while True:
+            before = label.copy()
+            np.minimum.at(label, left_at, np.where(linked, label[right_at][None, :], len(rows)).min(axis=1))
+            np.minimum.at(label, right_at, np.where(linked, label[left_at][:, None], len(rows)).min(axis=0))
+            if (label == before).all():
+                break
+        tied = np.flatnonzero(label != np.arange(len(rows)))
+        return pa.table({"a": rows[label[tied]], "b": rows[tied]})
     return run
 
 
