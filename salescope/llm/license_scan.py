@@ -119,8 +119,10 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     starts_passage = F.coalesce(F.col("first") - F.lag("first").over(in_order) >= F.col("length"), F.lit(True))
     return found.withColumn("starts_passage", starts_passage) \
         .withColumn("passage", F.sum(F.col("starts_passage").cast("int")).over(in_order)) \
+        .groupBy("doc_id", "row", "license", "notice", "passage", "first") \
+        .agg(F.max("containment").alias("containment"), F.count("*").alias("hits")) \
         .groupBy("doc_id", "row", "license", "notice", "passage") \
-        .agg(F.max(F.struct("containment", (-F.col("first")).alias("back"))).alias("best")) \
+        .agg(F.max(F.struct("containment", "hits", (-F.col("first")).alias("back"))).alias("best")) \
         .select("doc_id", "license", (-F.col("best.back") - 1).cast("long").alias("first_word"),
                 F.col("best.containment").alias("containment"))
 
