@@ -14,6 +14,9 @@ from salescope.llm.tables import held_out, read_table, stored
 
 # Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+# Documents are near copies if they share this part of their runs of so many words.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without a doc_id can't be told apart and are all kept.
     """
-    groups = ngram_join.similar_groups(docs)
+    groups = ngram_join.similar_groups(docs, width=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns) \
         .unionByName(docs.where("doc_id IS NULL"))

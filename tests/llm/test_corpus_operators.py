@@ -11,6 +11,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salescope.llm import (language_id, license_scan, nearest_neighbours, ngram_join, packing, page_text,
                            piece_encoding, spot_signatures, toxicity, url_templates)
 
@@ -52,6 +53,15 @@ def test_ngram_join_equals_all_pairs(spark):
         assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_extended_copy_is_dropped_from_the_corpus(spark):
+    text = _words(1000, 1)
+    # 996 of 1,196 runs of five words are shared: 83 %.
+    docs = spark.createDataFrame([(1, " ".join(text), "en"), (2, " ".join(text + _words(200, 2)), "en"),
+                                  (3, " ".join(_words(1000, 3)), "en")], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+    assert {r["component_id"] for r in ngram_join.similar_groups(docs).collect()} == {1, 2, 3}
+
+
 def test_fingerprints_and_edits(spark):
     rows = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(spark.createDataFrame(ODD, DOCS)).collect()}
     assert rows[3]["fingerprint"] == rows[5]["fingerprint"] and rows[1]["fingerprint"] == rows[2]["fingerprint"]
