@@ -165,7 +165,10 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
 
 @pytest.mark.parametrize("text, expected", [
     ("x y. Licensed under the Apache License, Version 2.0. z", [("Apache-2.0", 2)]),
-    ("Released under the MIT license", [("MIT", 0)]), ("released under license", []), (None, []), ("", [])])
+    ("Released under the MIT license", [("MIT", 0)]),
+    ("(c) Example. All rights reserved.", [("All rights reserved", 2)]), ("All rights are reserved", []),
+    ("# SPDX-License-Identifier: MIT", [("MIT", 0)]), ("x\n// SPDX-License-Identifier: GPL-3.0-only", [("GPL-3.0", 1)]),
+    ("released under license", []), (None, []), ("", [])])
 def test_license_notices(spark, text, expected):
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert [(r["license"], r["first_word"]) for r in license_scan.find_notices(df).collect()] == expected
