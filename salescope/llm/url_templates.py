@@ -1,8 +1,8 @@
 """Judge page urls by listed rules and by the purity of their path templates.
 
-Each host's paths form a tree.  Segments that vary (numbers, and segments with too little
-behind them to tell apart) become wildcards, and branches whose share of suspicious urls does
-not differ clearly from their siblings' are merged.  What remains are templates such as
+Each host's paths form a tree, which is walked level by level down to its deepest paths.
+Numbers are made alike, and branches whose share of suspicious urls does not differ clearly
+from their siblings' are merged under a wildcard.  What remains are templates such as
 ``/news/*``; a template is rejected when its share of suspicious urls, smoothed towards
 that of its host and of clean urls at large, reaches one half.
 
@@ -12,6 +12,8 @@ distinct paths, not on pages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,6 @@ RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 # Words in a host or path that label a url as suspicious.
 SUSPICIOUS_WORDS = """adult ads bet bets betting bingo casino cialis escort gambling jackpot lottery malware payday
     phishing pills poker porn sex slots spam viagra warez xxx""".split()
-# Segments of a path that a template tells apart; the rest of a longer path counts as one.
-TEMPLATE_SEGMENTS = 3
-# Pages that a branch needs to be a branch of its own.
-BRANCH_PAGES = 20
 # Standard errors by which a branch must differ from its siblings.
 BRANCH_DISTANCE = 3.0
 # Weight (in pages) and suspicious share that a template starts from.
@@ -52,43 +50,54 @@ def _matching_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
-def _segments() -> list[Column]:
-    """The first segments of the path with digits made alike, and all the rest as the last."""
-    plain = F.regexp_replace(F.regexp_replace("path", r"^/+|/+$", ""), r"\d+", "#")
-    parts = F.split(plain, "/+", TEMPLATE_SEGMENTS)
-    return [F.coalesce(F.get(parts, F.lit(i)), F.lit("")).alias(f"s{i}") for i in range(TEMPLATE_SEGMENTS)]
+def _segments() -> Column:
+    """All segments of the path, with digits made alike."""
+    return F.split(F.regexp_replace(F.regexp_replace("path", r"^/+|/+$", ""), r"\d+", "#"), "/+")
 
 
 def _generalise(paths: DataFrame, level: int) -> DataFrame:
-    """Replace segments at one level of the tree by a wildcard, unless their branch is
-    large and differs clearly from its siblings taken together."""
-    above = ["host", *(f"t{i}" for i in range(level))]
-    branches = paths.groupBy(*above, f"s{level}").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad"))
-    parents = branches.groupBy(*above).agg(F.sum("branch_n").alias("all_n"), F.sum("branch_bad").alias("all_bad"))
+    """Extend the templates of ``paths`` by one level of the tree: by the segment there if its
+    branch differs clearly from its siblings taken together, and else by a wildcard.
+
+    ``paths`` also has the pages (all_n) and suspicious pages (all_bad) of its template.
+    """
+    paths = paths.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+    branch = ["host", "template", "segment"]
     share = (F.col("all_bad") + PRIOR_SHARE) / (F.col("all_n") + 1)
     distance = F.abs(F.col("branch_bad") / F.col("branch_n") - share) / F.sqrt(share * (1 - share) / F.col("branch_n"))
-    own = (F.col("branch_n") >= BRANCH_PAGES) & (distance >= BRANCH_DISTANCE)
-    named = branches.join(parents, above).select(
-        *above, f"s{level}", F.when(own, F.col(f"s{level}")).otherwise("*").alias(f"t{level}"))
-    return paths.join(named, [*above, f"s{level}"])
+    named = paths.groupBy(*branch, "all_n", "all_bad").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad")) \
+        .select(*branch, F.when(distance >= BRANCH_DISTANCE, F.col("segment")).otherwise("*").alias("name"))
+    return paths.join(named, branch).select(
+        "host", "segments", "n", "bad", F.concat("template", F.array("name")).alias("template"))
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """Template of every distinct path of ``urls`` (host, path, suspicious) with its purity.
 
-    Returns host, s0.. (normalised segments), t0.. (template) and bad_share.
+    Returns host, segments (normalised), template (its segments; all below them are
+    wildcards) and bad_share.
     """
-    segments = [f"s{i}" for i in range(TEMPLATE_SEGMENTS)]
-    paths = stored(urls.select("host", "suspicious", *_segments()).groupBy("host", *segments)
+    paths = stored(urls.select("host", "suspicious", _segments().alias("segments")).groupBy("host", "segments")
                    .agg(F.count("*").alias("n"), F.sum(F.col("suspicious").cast("long")).alias("bad")), "url-paths")
-    for level in range(TEMPLATE_SEGMENTS):
-        paths = _generalise(paths, level)
-    template = ["host", *(f"t{i}" for i in range(TEMPLATE_SEGMENTS))]
     hosts = paths.groupBy("host").agg(
         ((F.sum("bad") + PRIOR_PAGES * PRIOR_SHARE) / (F.sum("n") + PRIOR_PAGES)).alias("host_share"))
-    shares = paths.groupBy(*template).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(hosts, "host") \
-        .select(*template, ((F.col("bad") + PRIOR_PAGES * F.col("host_share")) / (F.col("n") + PRIOR_PAGES)).alias("bad_share"))
-    return paths.drop("n", "bad").join(shares, template)
+    paths = paths.withColumn("template", F.array().cast("array<string>"))
+    finished, level = [], 0
+    while True:
+        # Where all pages or none are suspicious, no branch can differ from its siblings.
+        mixed = (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_n")) & (F.col("deepest") > level)
+        groups = stored(paths.groupBy("host", "template").agg(
+            F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.max(F.size("segments")).alias("deepest"))
+            .withColumn("mixed", mixed), "url-templates")
+        grouped = paths.join(groups, ["host", "template"])
+        finished.append(grouped.where("NOT mixed").select("host", "segments", "template", "all_n", "all_bad"))
+        if groups.where("mixed").isEmpty():
+            break
+        paths = stored(_generalise(grouped.where("mixed"), level), "url-paths")
+        level += 1
+    return reduce(DataFrame.unionByName, finished).join(hosts, "host").select(
+        "host", "segments", "template",
+        ((F.col("all_bad") + PRIOR_PAGES * F.col("host_share")) / (F.col("all_n") + PRIOR_PAGES)).alias("bad_share"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
@@ -105,10 +114,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
         .withColumn("_rule", _matching_rule(RULES if rules is None else rules))
     suspicious = F.concat("host", F.lower("path")).rlike(rf"(?<![a-z])(?:{words})(?![a-z])")
     templates = path_templates(judged.where("host <> ''").select("host", "path", suspicious.alias("suspicious")))
-    segments = [f"s{i}" for i in range(TEMPLATE_SEGMENTS)]
-    rejected = templates.where("bad_share >= 0.5").select("host", *segments, F.lit(True).alias("_rejected"))
-    keyed = judged.withColumns({f"_s{i}": s for i, s in enumerate(_segments())})
-    same = [keyed["host"] == rejected["host"], *(keyed[f"_{s}"] == rejected[s] for s in segments)]
+    rejected = templates.where("bad_share >= 0.5").select("host", "segments", F.lit(True).alias("_rejected"))
+    keyed = judged.withColumn("_segments", _segments())
+    same = [keyed["host"] == rejected["host"], keyed["_segments"] == rejected["segments"]]
     return keyed.join(rejected, same, "left").select(
         *(keyed[c] for c in judged.columns if c != "_rule"), F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", F.when(F.col("_rejected"), "block"), F.lit("allow")).alias("verdict"))

@@ -147,6 +147,19 @@ def test_url_verdicts(spark):
     assert rows[2]["host"] == "a.example.net" and rows[2]["path"] == "/en/1" and rows[1]["host"] == ""
 
 
+def test_small_and_deep_sections_are_judged_apart(spark):
+    def names(n, start):
+        return ["".join(chr(97 + int(d)) for d in str(start + i)) for i in range(n)]
+
+    clean = [f"http://one.com/{s}/{name}" for s in ("news", "sport", "help") for name in names(300, 1000)]
+    clean += [f"http://two.com/a/b/c/{s}/{name}" for s in ("news", "sport") for name in names(300, 1000)]
+    bad = [f"http://one.com/casino/{name}" for name in names(15, 5000)]
+    bad += [f"http://two.com/a/b/c/casino/{name}" for name in names(30, 5000)]
+    pages = spark.createDataFrame(list(enumerate(clean + bad)), "page_id long, url string")
+    blocked = url_templates.judge_urls(pages, rules=[]).where("verdict = 'block'").collect()
+    assert sorted(r["url"] for r in blocked) == sorted(bad)
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 32))
