@@ -53,14 +53,16 @@ def fingerprint(found: str | Column) -> Column:
     return F.array_join(F.array_sort(found), "")
 
 
-def similar_fingerprints(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Pairs (a, b, likeness) of documents whose likeness reaches ``min_similarity``.
+def similar_fingerprints(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, likeness) of documents whose likeness reaches ``min_similarity``, and the
+    members (doc_id, first) of each set of documents with equal fingerprints.
 
     ``docs`` needs doc_id and signatures.  Of documents with equal fingerprints only the
-    smallest doc_id is compared; rows without a doc_id are left out.
+    first, which has the smallest doc_id, is in the pairs; every document is a member, if
+    only of its own set.  Rows without a doc_id are left out.
     """
-    kinds = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.array_sort("signatures").alias("signatures")) \
-        .groupBy("signatures").agg(F.min("doc_id").alias("doc_id")).withColumn("n", F.size("signatures"))
+    known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.array_sort("signatures").alias("signatures"))
+    kinds = known.groupBy("signatures").agg(F.min("doc_id").alias("doc_id")).withColumn("n", F.size("signatures"))
     # Sets that are similar enough lie in the same or neighbouring partitions of set length.
     part = F.floor(F.log("n") / F.log(F.lit(1 / min_similarity))).cast("int")
     needed = F.col("n") - F.ceil(F.col("n") * min_similarity).cast("int") + 1
@@ -70,9 +72,11 @@ def similar_fingerprints(docs: DataFrame, min_similarity: float = MIN_SIMILARITY
         & ((F.col("l.n") < F.col("r.n")) | (F.col("l.n") == F.col("r.n")) & (F.col("l.doc_id") < F.col("r.doc_id"))) \
         & (F.col("l.n") >= F.col("r.n") * min_similarity)
     pairs = left.join(right, close).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-    return pairs.join(kinds.select(F.col("doc_id").alias("a"), F.col("signatures").alias("x")), "a") \
+    members = known.join(kinds.select("signatures", F.col("doc_id").alias("first")), "signatures").select("doc_id", "first")
+    alike = pairs.join(kinds.select(F.col("doc_id").alias("a"), F.col("signatures").alias("x")), "a") \
         .join(kinds.select(F.col("doc_id").alias("b"), F.col("signatures").alias("y")), "b") \
         .select("a", "b", likeness("x", "y").alias("likeness")).where(F.col("likeness") >= min_similarity)
+    return alike, members
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

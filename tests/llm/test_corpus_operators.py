@@ -67,7 +67,24 @@ def test_fingerprints_and_edits(spark):
     assert rows[3]["fingerprint"] == rows[5]["fingerprint"] and rows[1]["fingerprint"] == rows[2]["fingerprint"]
     assert rows[1]["near_next"] == 1.0 and rows[3]["n_chars"] == 38 and all(0 <= r["near_edited"] <= 1 for r in rows.values())
     sets = spark.createDataFrame(ODD, DOCS).select("doc_id", spot_signatures.signatures("text").alias("signatures"))
-    assert spot_signatures.similar_fingerprints(sets).count() == 0
+    pairs, members = spot_signatures.similar_fingerprints(sets)
+    assert pairs.count() == 0
+    assert {r["doc_id"]: r["first"] for r in members.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 3, 6: 6}
+
+
+def test_similar_fingerprints_equal_all_pairs(spark):
+    rng, sets = random.Random(7), []
+    for size in (5, 10, 20, 40):
+        base = [f"{rng.getrandbits(32):08x}" for _ in range(size)]
+        sets += [base, base[::-1], *(base[n:] + [f"{rng.getrandbits(32):08x}"] * (n % 2) for n in range(1, size // 4 + 2))]
+    first = [next(i for i, other in enumerate(sets) if set(other) == set(s)) for s in sets]
+    expected = {frozenset((i, j)) for i in set(first) for j in set(first) if i < j
+                and 5 * len(set(sets[i]) & set(sets[j])) >= 4 * len(set(sets[i]) | set(sets[j]))}
+    pairs, members = spot_signatures.similar_fingerprints(
+        spark.createDataFrame(list(enumerate(sets)), "doc_id long, signatures array<string>"))
+    found = [frozenset((r["a"], r["b"])) for r in pairs.collect()]
+    assert expected and len(found) == len(expected) and set(found) == expected
+    assert [r["first"] for r in members.orderBy("doc_id").collect()] == first
 
 
 def test_language_and_toxicity_on_odd_rows(spark):
