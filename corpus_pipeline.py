@@ -36,11 +36,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
-    Documents without a doc_id can't be told apart and are all kept.
+    Different texts under one doc_id are different documents.  Documents without a doc_id
+    can't be told apart and are all kept.
     """
-    groups = ngram_join.similar_groups(docs, width=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns) \
+    known = docs.where("doc_id IS NOT NULL")
+    text = F.xxhash64("text")
+    reused = known.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least <> most")
+    known = known.withColumn("_key", F.col("doc_id") if reused.isEmpty() else F.xxhash64("doc_id", "text"))
+    groups = ngram_join.similar_groups(known.select(F.col("_key").alias("doc_id"), "text"),
+                                       width=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
+    kept = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct() \
+        .join(known.select("_key", "doc_id").distinct(), "_key") \
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    return known.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns) \
         .unionByName(docs.where("doc_id IS NULL"))
 
 

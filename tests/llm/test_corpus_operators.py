@@ -62,6 +62,13 @@ def test_extended_copy_is_dropped_from_the_corpus(spark):
     assert {r["component_id"] for r in ngram_join.similar_groups(docs).collect()} == {1, 2, 3}
 
 
+def test_texts_that_share_an_id_are_kept(spark):
+    one, other = " ".join(_words(100, 1)), " ".join(_words(100, 2))
+    docs = spark.createDataFrame([(1, one, "en"), (1, other, "en"), (1, one, "en"), (2, other, "en"), (None, one, "en")], DOCS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, one), (1, one), (1, other)])
+
+
 def test_fingerprints_and_edits(spark):
     rows = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(spark.createDataFrame(ODD, DOCS)).collect()}
     assert rows[3]["fingerprint"] == rows[5]["fingerprint"] and rows[1]["fingerprint"] == rows[2]["fingerprint"]
