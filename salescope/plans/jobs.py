@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import (categories, customers, generate, models, overview, payments,
-                                 profiles, profit, quality, trends)
+from salescope.operators import (baskets, categories, customers, generate, history, models, overview,
+                                 payments, profiles, profit, quality, trends)
 from salescope.plans import report
 from salescope.schema import PROFILE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from salescope.session import work_dir
@@ -469,3 +469,33 @@ def store_sales_reconciliation(spark, base_dir):
 
 def profile_validation(spark, base_dir):
     return quality.profile_validation(read_table(spark, base_dir, "customer_profiles"))
+
+
+# Baskets
+def basket_category_rules(spark, base_dir):
+    return baskets.basket_category_rules(read_table(spark, base_dir, "basket_lines"), read_table(spark, base_dir, "products"))
+
+
+def also_bought_products(spark, base_dir):
+    return baskets.also_bought_products(read_table(spark, base_dir, "basket_lines"))
+
+
+def customer_product_offers(spark, base_dir):
+    return baskets.customer_product_offers(read_table(spark, base_dir, "basket_lines"), read_table(spark, base_dir, "products"))
+
+
+def first_purchase_products(spark, base_dir):
+    return baskets.first_purchase_products(read_table(spark, base_dir, "basket_lines"))
+
+
+# Sales as they were
+def sales_enriched(spark, base_dir):
+    """Write each sale with its product and the profile valid on its day, and return that table."""
+    out = _out(spark, "sales_enriched")
+    history.sales_enriched(_sales(spark, base_dir), read_table(spark, base_dir, "customer_profiles"),
+                           read_table(spark, base_dir, "products")).write.parquet(out)
+    return files.parquet_load(spark, out)
+
+
+def revenue_restatements(spark, base_dir):
+    return history.revenue_restatements(_sales(spark, base_dir))
