@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.components import connected_components
 from salescope.functions.text import lower_trim, normalize_city
 
 PROFILE_COLUMNS = ["customer_id", "email", "city", "gender", "age", "signup_date", "updated_at"]
@@ -99,3 +100,52 @@ def current_contacts(profiles: DataFrame) -> DataFrame:
     return (customer_profile_current(profiles)
             .select("customer_id", normalize_city("city").alias("city"),
                     lower_trim("email").alias("email"), "signup_date"))
+
+
+CUSTOMER_MASTER_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT customer_id, nullif(lower(trim(email, ' \t\n\r\v\f')), '') AS email,
+                  nullif(lower(trim(nfc_normalize(city), ' \t\n\r\v\f')), '') AS city, signup_date, updated_at FROM customer_profiles),
+  links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM v a JOIN v b USING (email)),
+  reach AS (SELECT DISTINCT customer_id AS a, customer_id AS b FROM v
+            UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+  person AS (SELECT a AS customer_id, min(b) AS person_id FROM reach GROUP BY a)
+SELECT person_id, count(DISTINCT customer_id) AS accounts,
+       arg_max(email, (updated_at, customer_id)) FILTER (WHERE email IS NOT NULL) AS email,
+       arg_max(city, (updated_at, customer_id)) FILTER (WHERE city IS NOT NULL) AS city, min(signup_date) AS signup_date
+FROM v JOIN person USING (customer_id) GROUP BY person_id
+"""
+
+
+def customer_persons(profiles: DataFrame) -> DataFrame:
+    """Each customer_id with its person_id, the smallest id among accounts linked by emails.
+
+    Any version's email links accounts, also through chains of any length.  An email ties its
+    accounts to the smallest of them, so an email that very many share makes no pairs.
+    """
+    held = profiles.select("customer_id", F.nullif(lower_trim("email"), F.lit("")).alias("email")).distinct()
+    least = held.where("email IS NOT NULL").groupBy("email").agg(F.min("customer_id").alias("b"))
+    found = connected_components(held.join(least, "email").select(F.col("customer_id").alias("a"), "b"))
+    return held.select("customer_id").distinct() \
+        .join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left") \
+        .select("customer_id", F.coalesce("component", "customer_id").alias("person_id"))
+
+
+def customer_master(profiles: DataFrame, persons: DataFrame) -> DataFrame:
+    """One record per person, from the accounts that :func:`customer_persons` joins.
+
+    Email and city are the latest known ones over all accounts (ties: the larger customer_id).
+    """
+    def newest(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("updated_at")))
+
+    return profiles.select("customer_id", "signup_date", "updated_at", F.nullif(lower_trim("email"), F.lit("")).alias("email"),
+                           F.nullif(normalize_city("city"), F.lit("")).alias("city")) \
+        .groupBy("customer_id").agg(
+            newest("email").alias("email"), F.max(F.when(F.col("email").isNotNull(), F.col("updated_at"))).alias("email_at"),
+            newest("city").alias("city"), F.max(F.when(F.col("city").isNotNull(), F.col("updated_at"))).alias("city_at"),
+            F.min("signup_date").alias("signup_date")) \
+        .join(persons, "customer_id").groupBy("person_id").agg(
+            F.count("*").alias("accounts"),
+            F.max_by("email", F.when(F.col("email").isNotNull(), F.struct("email_at", "customer_id"))).alias("email"),
+            F.max_by("city", F.when(F.col("city").isNotNull(), F.struct("city_at", "customer_id"))).alias("city"),
+            F.min("signup_date").alias("signup_date"))

@@ -11,7 +11,7 @@ from salescope.functions.joins import bounded_broadcast
 from salescope.functions.money import is_refund
 from salescope.functions.text import lower_trim, normalize_nfc
 from salescope.operators.profiles import latest_per_key
-from salescope.schema import SALES_COLUMNS
+from salescope.schema import EXPORT_COLUMNS, SALES_COLUMNS
 
 # Gross margin used for categories without a row in the margin table.
 DEFAULT_MARGIN = 0.35
@@ -59,19 +59,40 @@ def conform_sales(sales: DataFrame, products: DataFrame) -> tuple[DataFrame, Dat
     ages outside 1..120 become NULL.  Rows without a date or with a category
     the catalogue does not know are quarantined unchanged.
     """
-    current = sales_current_rows(sales)
+    return _conform(sales_current_rows(sales), products)
+
+
+def _conform(current: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     canon = bounded_broadcast(_canonical_categories(products))
     j = current.join(canon, lower_trim("category") == F.col("_key"), "left")
-    bad = F.col("sale_date").isNull() | F.col("_canonical").isNull()
-    quarantined = j.where(bad).select(*SALES_COLUMNS)
+    bad = F.col("id").isNull() | F.col("sale_date").isNull() | F.col("_canonical").isNull()
+    quarantined = j.where(bad).select(*current.columns)
     conformed = j.where(~bad).select(*[
         F.col("_canonical").alias("category") if c == "category"
         else _conform_gender("gender").alias("gender") if c == "gender"
         else F.when(F.col("age").between(1, 120), F.col("age")).alias("age") if c == "age"
-        else F.col(c) for c in SALES_COLUMNS])
+        else F.col(c) for c in current.columns])
     return conformed, quarantined
 
 
+def all_sources(sales: DataFrame, exported: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One clean sales table from the system feed and the store export files; returns (conformed,
+    quarantined), both with a ``source`` of 'feed' or 'files'.
+
+    ``exported`` holds parsed export lines with their file_name and line_no.  The feed wins over
+    the files.  Of several lines with one id the one in the latest file counts, by the date in the
+    file's name, then its name and the line number; so a file that came twice changes nothing.
+    Values are conformed as in :func:`conform_sales`; rows without an id are quarantined too.
+    """
+    feed = sales_current_rows(sales).select(*EXPORT_COLUMNS, "product_id", F.lit("feed").alias("source"))
+    new = exported.join(sales.select("id").distinct(), "id", "left_anti")
+    latest = F.struct(F.regexp_extract("file_name", r"sales_(\d{8})_[^/]*$", 1), "file_name", "line_no")
+    files = latest_per_key(new.where("id IS NOT NULL").withColumn("_latest", latest), "id", "_latest") \
+        .select(*EXPORT_COLUMNS).union(new.where("id IS NULL").select(*EXPORT_COLUMNS)) \
+        .select("*", F.lit(None).cast("long").alias("product_id"), F.lit("files").alias("source"))
+    return _conform(feed.unionByName(files), products)
+
+
 def sales_conform(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The conformed rows of :func:`conform_sales`."""
     return conform_sales(sales, products)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import (baskets, categories, customers, generate, history, models, overview,
-                                 payments, profiles, profit, quality, trends)
+                                 payments, pricing, profiles, profit, quality, trends)
 from salescope.plans import report
 from salescope.schema import PROFILE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from salescope.session import work_dir
@@ -499,3 +499,49 @@ def sales_enriched(spark, base_dir):
 
 def revenue_restatements(spark, base_dir):
     return history.revenue_restatements(_sales(spark, base_dir))
+
+
+def sales_all_sources(spark, base_dir):
+    """Write the combined sales of feed and export files, and what was quarantined on the way."""
+    out = _out(spark, "sales_all_sources")
+    exported, unparsed = exports.load_exports(read_table(spark, base_dir, "export_lines"))
+    unparsed.write.parquet(out + "/unparsed_lines")
+    conformed, quarantined = quality.all_sources(_sales(spark, base_dir), exported, read_table(spark, base_dir, "products"))
+    quarantined.write.parquet(out + "/quarantine")
+    conformed.write.parquet(out + "/sales")
+    return files.parquet_load(spark, out + "/sales")
+
+
+# Prices, refunds and payments
+def revenue_change_drivers(spark, base_dir):
+    return pricing.revenue_change_drivers(_sales(spark, base_dir), read_table(spark, base_dir, "products"))
+
+
+def price_change_response(spark, base_dir):
+    return pricing.price_change_response(_sales(spark, base_dir))
+
+
+def refunds_without_purchase(spark, base_dir):
+    return pricing.refunds_without_purchase(_sales(spark, base_dir))
+
+
+def store_payment_anomalies(spark, base_dir):
+    return payments.store_payment_anomalies(read_table(spark, base_dir, "pos_transactions"))
+
+
+def shared_loyalty_cards(spark, base_dir):
+    return payments.shared_loyalty_cards(read_table(spark, base_dir, "pos_transactions"))
+
+
+# Customers as persons
+def customer_master(spark, base_dir):
+    """Write which person each customer_id belongs to and a master record per person; return the records."""
+    out = _out(spark, "customer_master")
+    versions = read_table(spark, base_dir, "customer_profiles")
+    profiles.customer_persons(versions).write.parquet(out + "/persons")
+    profiles.customer_master(versions, spark.read.parquet(out + "/persons")).write.parquet(out + "/master")
+    return spark.read.parquet(out + "/master")
+
+
+def customer_repurchase_scores(spark, base_dir):
+    return models.customer_repurchase_scores(_sales(spark, base_dir))
