@@ -7,9 +7,11 @@ only cells that can reach the similarity are computed:
 2. Each row enters the product with its rarest n-grams only, as many as every similar row
    must share at least one of.  Which n-grams are common is taken from a sketch of fixed size.
 3. Columns are dealt out.  The rows of a column that its sizes and positions leave possible
-   partners form a block.  Blocks are multiplied in tiles of bounded size, over the rows'
-   whole sets, and a tile returns just enough links to connect what belongs together.
-4. Links are joined into components.
+   partners form a block, and blocks are multiplied in tiles of bounded size.  A first product
+   uses small parity bitmaps, whose distance is never more than the number of n-grams that
+   two sets differ in, and leaves the rows that may still have a partner.
+4. The second product, of these rows only, is over their whole sets.  A tile returns just
+   enough links to connect what belongs together, and links are joined into components.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ KNOWN_SLOTS = 262_144
 CROWDED_COLUMN = 32
 TILE_ROWS = 2_048
 TILE_COLUMNS = 2_048
+# 64-bit words of bitmaps that are compared at once.
+COMPARED_WORDS = 1 << 22
+# Rows of tiles that one task compares by bitmaps.
+TASK_ROWS = 8_192
 # Slots of the filter that picks the documents whose whole sets are needed (a prime number).
 FILTER_SLOTS = 8_388_593
 
@@ -53,6 +59,14 @@ def _document_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[start:end])
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """A bit per slot: whether an odd number of n-grams fall into it.  There are one to two
+    slots an n-gram, 64 at least, always a power of two."""
+    slots = max(64, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((ta.mix(grams) % ta.U64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
     values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.array(values.view(np.int64)))
@@ -75,28 +89,29 @@ def _common_slots(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Set size, set hash and the n-grams that enter the product, rarest first."""
+    """Set size, set hash, parity bitmap and the n-grams that enter the product, rarest first."""
     slots, counts = _common_slots(docs, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.zeros(1 << SKETCH_BITS, np.int64)
         common[slots] = counts
         for batch in batches:
-            sizes, sums, mixed, prefixes = [], [], [], []
+            sizes, sums, mixed, parities, prefixes = [], [], [], [], []
             for grams in _document_sets(batch.column(1), width):
                 n = len(grams)
                 sizes.append(n)
                 sums.append(grams.sum(dtype=np.uint64))
                 mixed.append(ta.mix(grams ^ ta.U64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+                parities.append(_parity(grams))
                 order = np.argsort(common[_slot(grams)], kind="stable")
                 prefixes.append(grams[order[:n + percent * -n // 100 + 1]] if n else grams)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
-                 pa.array(np.array(mixed, np.uint64).view(np.int64)), _list_array(prefixes)],
-                names=["doc_id", "n", "h1", "h2", "prefix"])
+                 pa.array(np.array(mixed, np.uint64).view(np.int64)), pa.array(parities, pa.binary()), _list_array(prefixes)],
+                names=["doc_id", "n", "h1", "h2", "parity", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, h1 long, h2 long, prefix array<long>")
+        run, "doc_id long, n long, h1 long, h2 long, parity binary, prefix array<long>")
 
 
 def _column_blocks(percent: int, crowded_column: int):
@@ -150,6 +165,33 @@ def _column_blocks(percent: int, crowded_column: int):
     return run
 
 
+def _may_link(percent: int):
+    """The rows of a tile that may be similar to a row of its other side (or of its only one)."""
+    longest = 1 << (-(-100 // percent) - 1).bit_length()
+
+    def run(table: pa.Table) -> pa.Table:
+        n, right = table["n"].to_numpy(), table["side"].to_numpy()
+        bitmaps = table["parity"].to_pylist()
+        slots = np.array([8 * len(bitmap) for bitmap in bitmaps])
+        alone = (right == right[0]).all()
+        kept = np.zeros(len(n), bool)
+        for size in np.unique(slots):
+            # A similar set that is larger may have a longer bitmap, which is folded to this length.
+            near = np.flatnonzero((slots >= size) & (slots <= size * longest))
+            near = near[np.argsort(slots[near], kind="stable")]
+            bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(bitmaps[i], "<u8").reshape(-1, size // 64)) for i in near])
+            step = max(1, COMPARED_WORDS // max(1, bits.size))
+            for at in range(0, int((slots[near] == size).sum()), step):
+                some = near[at:at + step]
+                distance = np.bitwise_count(bits[at:at + step][:len(some), None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+                fits = (100 + percent) * distance <= (100 - percent) * (n[some][:, None] + n[near][None])
+                fits &= some[:, None] != near[None] if alone else right[some][:, None] != right[near][None]
+                kept[some] |= fits.any(axis=1)
+                kept[near] |= fits.any(axis=0)
+        return table.select(["block", "row", "n"]).filter(pa.array(kept))
+    return run
+
+
 def _tile_links(percent: int):
     """Links between the two sides of a tile (or within its only side): enough of them to
     connect whatever is connected there."""
@@ -211,7 +253,7 @@ def _tiles(rows: DataFrame, percent: int) -> DataFrame:
     sides = tiles.select("block", "i", "j", F.explode(F.when(F.col("i") == F.col("j"), F.array(F.lit(0)))
                                                       .otherwise(F.array(F.lit(0), F.lit(1)))).alias("side")) \
         .withColumn("chunk", F.when(F.col("side") == 0, F.col("i")).otherwise(F.col("j")))
-    return chunked.join(sides, ["block", "chunk"]).select("block", "i", "j", "side", "row")
+    return chunked.join(sides, ["block", "chunk"]).select("block", "i", "j", "side", "row", "n")
 
 
 def _whole_sets(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
@@ -257,7 +299,12 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = M
         .select("gram", "n", F.col("pos").cast("long").alias("pos"), "row")
     blocks = entries.repartition("gram").sortWithinPartitions("gram", "n", "row").mapInArrow(
         _column_blocks(percent, crowded_column), "block long, row long, n long")
-    blocks = stored(blocks.distinct(), "ngram-blocks")
+    tiles = stored(_tiles(stored(blocks.distinct(), "ngram-blocks"), percent), "ngram-tiles")
+    # Bitmaps take few bytes but much comparing, so tasks are sized by rows.
+    blocks = tiles.join(known.select(F.col("doc_id").alias("row"), "parity"), "row") \
+        .repartition(tiles.count() // TASK_ROWS + 1, "block", "i", "j") \
+        .groupBy("block", "i", "j").applyInArrow(_may_link(percent), "block long, row long, n long")
+    blocks = stored(blocks.distinct(), "ngram-partners")
     sets = _whole_sets(docs, blocks, width)
     links = _tiles(blocks, percent).join(sets, "row").groupBy("block", "i", "j") \
         .applyInArrow(_tile_links(percent), "a long, b long")
