@@ -10,10 +10,11 @@ sum of squared fills, until bins run empty.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,13 @@ class TokenBytes(dict):
     A blank after a non-blank always starts a new token, so a text is the sum of its words.
     """
 
-    def __init__(self, ranks_path: str) -> None:
+    def __init__(self, ranks_path: str, added: Mapping[str, int] | None = None) -> None:
+        """``added`` holds tokens beside the ranks, such as an end-of-text sign, with their ids.
+        They are taken out of a text before the rest is encoded."""
         import tiktoken
+        self._added = {token: np.array([i], "<u4").tobytes() for token, i in (added or {}).items()}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
@@ -59,13 +65,19 @@ class TokenBytes(dict):
         return found
 
     def of_text(self, text: str) -> bytes:
+        if self._any_added and self._any_added.search(text):
+            return b"".join([self._added.get(part) or self._plain(part) for part in self._any_added.split(text) if part])
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if _DOUBLE_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                 added: Mapping[str, int] | None = None) -> DataFrame:
     """Tokenise whole texts into pieces of at most ``sequence_tokens`` tokens.
 
     Returns doc_id, piece (from 0), start (the document's tokens before the piece), length
@@ -76,7 +88,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUEN
     schema = "doc_id long, piece int, start long, length long, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenBytes(ranks_path)
+        tokens = TokenBytes(ranks_path, added)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -189,8 +201,10 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents with their place in a sequence, and the CRC-32 of their ids."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    pieces = token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), added=added).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(stored(pieces, "token-pieces")) \
         .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

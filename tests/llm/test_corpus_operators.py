@@ -127,9 +127,10 @@ def test_piece_encoding_equals_the_library(spark):
 
 def test_packing_matches_the_tokenizer_and_fits(spark):
     from tokenizers import Tokenizer
-    texts = [None, "", "a  b\n \nc", "   x", "word " * 5000, *(" ".join(_words(n, n)) for n in range(20, 200, 7))]
+    texts = [None, "", "a <|endoftext|> b", "<|endoftext|><|endoftext|>c  ", "a  b\n \nc", "   x", "word " * 5000, *(" ".join(_words(n, n)) for n in range(20, 200, 7))]
     tokens = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
+                                  added={"<|endoftext|>": 50256})
     rows = packing.pack_pieces(tokens).orderBy("doc_id", "piece").collect()
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
     for i, text in enumerate(texts):
@@ -209,3 +210,29 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
 def test_license_notices(spark, text, expected):
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert [(r["license"], r["first_word"]) for r in license_scan.find_notices(df).collect()] == expected
+
+
+def test_signatures_ignore_spacing_and_punctuation(spark):
+    texts = ["see the quick fox", "see the quick  fox", "see the quick, fox!", "see |the| quick\nfox", "a|b quick fox"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(spot_signatures.signatures("text")).collect()]
+    assert found[0] == found[1] == found[2] == found[3] != found[4]
+
+
+def test_long_text_without_blanks_is_encoded_in_little_memory():
+    import tracemalloc
+    vocabulary = piece_encoding.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word = "▁" + "".join(random.Random(1).choices("abcdefgh漢字", k=100_000))
+    tracemalloc.start()
+    ids = piece_encoding.segment_words([word], vocabulary)[word]
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert vocabulary.decode(np.frombuffer(ids, "<i4")).decode() == word.replace("▁", " ")
+
+
+def test_stages_keep_the_columns_they_are_given(spark, tmp_path):
+    rows = [(i, " ".join(_words(30, i)), "en", 7.5, f"p{i}", "k", "l", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, _key string, _lower string, `a.b` long")
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows) and kept.count() > 30
