@@ -32,13 +32,16 @@ _CHAIN = rf"\|(?=[^{_LETTER}]*+({_LETTER}++[^{_LETTER}]++{_LETTER}++))"
 def signatures(text: str | Column) -> Column:
     """Distinct hashes of the text's chains, as an array of strings of eight hex digits.
 
+    Only the words of a chain count, not what stands between them.
     A text without any chain (also an empty one) has a single signature of its whole
     content, so equal texts always have equal fingerprints.
     """
     whole = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    marked = F.regexp_replace(F.lower(whole), _ANCHOR_RUN, "|")
-    chains = let(F.array_distinct(F.regexp_extract_all(marked, F.lit(_CHAIN), F.lit(1))),
-                 lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(whole)))
+    # Bars mark the anchors, so the text's own ones go first.
+    marked = F.regexp_replace(F.translate(F.lower(whole), "|", " "), _ANCHOR_RUN, "|")
+    words = F.transform(F.regexp_extract_all(marked, F.lit(_CHAIN), F.lit(1)),
+                        lambda chain: F.regexp_replace(chain, rf"[^{_LETTER}]+", " "))
+    chains = let(F.array_distinct(words), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(whole)))
     return F.array_distinct(F.transform(chains, lambda c: F.right(F.sha1(c), F.lit(HASH_DIGITS))))
 
 
