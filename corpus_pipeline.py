@@ -19,18 +19,28 @@ NEAR_COPY_WORDS = 5
 NEAR_COPY_PERCENT = 80
 
 
+# Columns that the stages read; all others travel under names that no operator uses.
+READ = ("doc_id", "text", "lang")
+
+
+def _aside(docs: DataFrame) -> DataFrame:
+    return docs.toDF(*(name if name in READ else f"given_{i}" for i, name in enumerate(docs.columns)))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts whose language stays uncertain."""
-    model = language_id.fit(docs.where(~held_out()))
-    found = language_id.predict(docs, model)
+    own = _aside(docs)
+    model = language_id.fit(own.where(~held_out()))
+    found = language_id.predict(own, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)) \
-        .select(*docs.columns)
+        .select(*own.columns).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose toxicity reaches the threshold of their language."""
-    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return toxicity.score(docs, model).where(~toxicity.is_toxic(model)).select(*docs.columns)
+    own = _aside(docs)
+    model = toxicity.fit(own, read_table(spark, sf_dir, "labels").where(~held_out()))
+    return toxicity.score(own, model).where(~toxicity.is_toxic(model)).select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Different texts under one doc_id are different documents.  Documents without a doc_id
     can't be told apart and are all kept.
     """
-    known = docs.where("doc_id IS NOT NULL")
+    own = _aside(docs)
+    known = own.where("doc_id IS NOT NULL")
     text = F.xxhash64("text")
     reused = known.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least <> most")
     known = known.withColumn("_key", F.col("doc_id") if reused.isEmpty() else F.xxhash64("doc_id", "text"))
@@ -48,8 +59,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     kept = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct() \
         .join(known.select("_key", "doc_id").distinct(), "_key") \
         .groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
-    return known.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns) \
-        .unionByName(docs.where("doc_id IS NULL"))
+    return known.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*own.columns) \
+        .unionByName(own.where("doc_id IS NULL")).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
