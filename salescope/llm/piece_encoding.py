@@ -52,8 +52,15 @@ class Vocabulary:
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
         # Merge ranks count down from 0 in steps of 1; log-probabilities do not.
         self.merges = all(float(s).is_integer() for s in self.scores.values())
-        self.spelled = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
-        self.spelled.update({i: bytes([b]) for b, i in self.bytes.items()})
+        # What each id spells, as one run of bytes.
+        spelled = [b"\xef\xbf\xbd"] * (n + 1)
+        for piece, i in self.ids.items():
+            spelled[i] = piece.replace(MARK, " ").encode()
+        for byte, i in self.bytes.items():
+            spelled[i] = bytes([byte])
+        self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self._spelled_ends = np.cumsum([len(part) for part in spelled])
+        self._spelled_lengths = np.array([len(part) for part in spelled])
         self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         # Lengths of the pieces with the same last characters, longest first.
         lengths: dict[str, set[int]] = {}
@@ -64,6 +71,14 @@ class Vocabulary:
         self._edges: dict[str, tuple[list, list]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids spell; ids outside the vocabulary spell a replacement sign."""
+        known = np.where((ids >= 0) & (ids < len(self._spelled_ends)), ids, len(self._spelled_ends) - 1)
+        lengths = self._spelled_lengths[known]
+        # Each byte's place: its distance from the end of its id's bytes, both in the result and in the run.
+        shift = self._spelled_ends[known] - np.cumsum(lengths)
+        return self._spelled[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
+
     def spell(self, character: str) -> bytes:
         """Little-endian ids of the bytes of a character without a piece."""
         raw = character.replace(_LITERAL_MARK, MARK).encode()
@@ -140,7 +155,7 @@ def segment_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, byt
     """Piece ids of each marked word; words sharing a prefix share its forward pass."""
     out = {}
     coded, merges = vocabulary.coded, vocabulary.merges
-    totals, last, encoded = [0.0], [""], [b""]      # by prefix length: score, last piece, ids
+    totals, last = [0.0], [""]      # by prefix length: score and last piece
     before = ""
     for word in sorted(words):
         shared = 0
@@ -148,17 +163,21 @@ def segment_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, byt
             if x != y:
                 break
             shared += 1
-        del totals[shared + 1:], last[shared + 1:], encoded[shared + 1:]
+        del totals[shared + 1:], last[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             if merges:
                 start = _merged_end(word, end, last, vocabulary)
             else:
                 total, start = _best_end(word, end, totals, vocabulary)
                 totals.append(total)
-            piece = word[start:end]
-            last.append(piece)
-            encoded.append(encoded[start] + (coded.get(piece) or vocabulary.spell(piece)))
-        out[word] = encoded[len(word)]
+            last.append(word[start:end])
+        # Walk back from the last piece to the first.
+        ids, end = [], len(word)
+        while end:
+            piece = last[end]
+            ids.append(coded.get(piece) or vocabulary.spell(piece))
+            end -= len(piece)
+        out[word] = b"".join(reversed(ids))
         before = word
     return out
 
@@ -209,12 +228,12 @@ def decode_pieces(pieces: DataFrame, model_path: str, ids_column: str = "piece_i
     at_ids = pieces.columns.index(ids_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = Vocabulary(model_path).spelled
+        vocabulary = Vocabulary(model_path)
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
-                texts = [b"".join([spelled.get(i, b"\xef\xbf\xbd") for i in ids.values.to_numpy()] if ids.is_valid else [])
-                         .decode("utf-8", "replace")[1:] for ids in part.column(at_ids)]
+                texts = [vocabulary.decode(ids.values.to_numpy()).decode("utf-8", "replace")[1:] if ids.is_valid else ""
+                         for ids in part.column(at_ids)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, "decoded"])
 
