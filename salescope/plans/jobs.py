@@ -23,7 +23,7 @@ from salescope.sources import exports, files, incremental, sql
 from salescope.sources.tables import read_sales, read_table
 from salescope.streaming import payments as payment_streams
 from salescope.streaming import sales as sale_streams
-from salescope.streaming.tables import merge_latest, read_merged
+from salescope.streaming.tables import write_batch
 
 log = logging.getLogger(__name__)
 
@@ -227,13 +227,12 @@ def _two_loads(df, column):
 
 
 def sales_current_rows(spark, base_dir):
-    """Upsert the sale rows, in two arrival-ordered loads, into a current
-    sales table keyed by id (latest loaded_at wins) and return that table."""
-    path = _out(spark, "sales_current") + "/table"
-    sales = _sales(spark, base_dir).select(*SALES_COLUMNS)
-    for load in _two_loads(sales, "loaded_at"):
-        merge_latest(spark, path, load, "id", "loaded_at")
-    return read_merged(spark, path, SALES_SCHEMA)
+    """Add the sale rows to a table in two arrival-ordered loads, and return the
+    current row per id (latest loaded_at wins)."""
+    path = _out(spark, "sales_versions")
+    for i, load in enumerate(_two_loads(_sales(spark, base_dir).select(*SALES_COLUMNS), "loaded_at")):
+        write_batch(quality.sales_current_rows(load), path, i)
+    return quality.sales_current_rows(spark.read.schema(SALES_SCHEMA).parquet(path))
 
 
 def sales_conform(spark, base_dir):
@@ -262,13 +261,13 @@ def sales_load_lateness(spark, base_dir):
 
 
 def customer_profile_current(spark, base_dir):
-    """Upsert the profile versions, in two arrival-ordered loads, into a
-    current-profile table keyed by customer (latest updated_at wins)."""
-    path = _out(spark, "profiles_current") + "/table"
+    """Add the profile versions to a table in two arrival-ordered loads, and return
+    the current one per customer (latest updated_at wins)."""
+    path = _out(spark, "profile_versions")
     versions = read_table(spark, base_dir, "customer_profiles").select(*PROFILE_SCHEMA.names)
-    for load in _two_loads(versions, "updated_at"):
-        merge_latest(spark, path, load, "customer_id", "updated_at")
-    return read_merged(spark, path, PROFILE_SCHEMA)
+    for i, load in enumerate(_two_loads(versions, "updated_at")):
+        write_batch(profiles.customer_profile_current(load), path, i)
+    return profiles.customer_profile_current(spark.read.schema(PROFILE_SCHEMA).parquet(path))
 
 
 def customer_profile_history(spark, base_dir):

@@ -18,10 +18,7 @@ from pyspark.sql import types as T
 from salescope.functions.money import cents, from_cents
 from salescope.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from salescope.session import checkpoint_root
-from salescope.streaming.tables import read_or_empty, run_available, upsert
-
-# Buckets of the customer spend table; an upsert rewrites only touched buckets.
-CUSTOMER_BUCKETS = 64
+from salescope.streaming.tables import newest, read_or_empty, run_available, write_batch
 
 
 def payment_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -59,8 +56,8 @@ def _ingest_batch(table_path: str):
         # that are already stored (the month list is bounded by the calendar).
         stored = stored.join(F.broadcast(months), "txn_month", "left_semi")
         new = first.join(stored, ["txn_month", "transaction_id"], "left_anti")
-        # One file per month and batch instead of one per month and task.
-        (new.repartition("txn_month").write.mode("append")
+        # Small months become one file a batch; a large one is split over several tasks.
+        (new.hint("rebalance", "txn_month").write.mode("append")
          .partitionBy("txn_month").parquet(table_path))
     return run
 
@@ -83,16 +80,10 @@ def read_payments(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- aggregates kept up to date from the stream -----------------------------
 
-def _upsert_sink(table_path: str, keys: list[str], partition_col: str | None):
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch.sparkSession, table_path, batch, keys, partition_col)
-    return run
-
-
-def _run_update(agg: DataFrame, table_path: str, checkpoint: str, keys: list[str],
-                partition_col: str | None) -> None:
+def _run_update(agg: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Each batch adds the new totals of the groups that it changed."""
     run_available(agg.writeStream.outputMode("update")
-                  .foreachBatch(_upsert_sink(table_path, keys, partition_col))
+                  .foreachBatch(lambda batch, epoch: write_batch(batch, table_path, epoch))
                   .option("checkpointLocation", checkpoint))
 
 
@@ -100,19 +91,17 @@ def daily_store_revenue(payments_stream: DataFrame, table_path: str, checkpoint:
     """Running payments and revenue per (store, event day).
 
     Reads the ingested payments table as a stream, so each payment arrives
-    once, as its first message; late payments update the day they belong to,
-    whose row is upserted again."""
+    once, as its first message; late payments update the day they belong to."""
     agg = (payments_stream
            .groupBy("store_code", F.to_date("transaction_date").alias("day"))
            .agg(F.count(F.lit(1)).alias("payments"),
-                F.sum(cents("total_amount")).alias("revenue_cents"))
-           .withColumn("month", F.trunc("day", "month")))
-    _run_update(agg, table_path, checkpoint, ["store_code", "day"], "month")
+                F.sum(cents("total_amount")).alias("revenue_cents")))
+    _run_update(agg, table_path, checkpoint)
 
 
 def read_daily_store_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = "store_code string, day date, payments long, revenue_cents long, month date"
-    return (spark.read.schema(schema).parquet(table_path)
+    schema = "store_code string, day date, payments long, revenue_cents long, batch long"
+    return (newest(spark.read.schema(schema).parquet(table_path), "store_code", "day")
             .select("store_code", "day", "payments", from_cents("revenue_cents").alias("revenue")))
 
 
@@ -121,45 +110,41 @@ def hourly_windows(payments_stream: DataFrame, table_path: str, checkpoint: str)
     over the ingested payments stream.
 
     Every late payment still counts, so windows are never closed by a
-    watermark; the window rows stay in state and are upserted when changed."""
+    watermark; the window rows stay in state and are written again when changed."""
     w = F.window("transaction_date", "1 hour")
     agg = (payments_stream
            .groupBy("store_code", w.alias("w"))
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.sum(cents("total_amount")).alias("amount_cents"))
            .select("store_code", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "payments", "amount_cents",
-                   F.trunc(F.to_date(F.col("w.start")), "month").alias("window_month")))
-    _run_update(agg, table_path, checkpoint, ["store_code", "window_start"], "window_month")
+                   F.col("w.end").alias("window_end"), "payments", "amount_cents"))
+    _run_update(agg, table_path, checkpoint)
 
 
 def read_hourly_windows(spark: SparkSession, table_path: str) -> DataFrame:
     schema = ("store_code string, window_start timestamp_ntz, window_end timestamp_ntz, "
-              "payments long, amount_cents long, window_month date")
-    return (spark.read.schema(schema).parquet(table_path)
+              "payments long, amount_cents long, batch long")
+    return (newest(spark.read.schema(schema).parquet(table_path), "store_code", "window_start")
             .select("store_code", "window_start", "window_end", "payments",
                     from_cents("amount_cents").alias("amount")))
 
 
-def customer_running_spend(payments_stream: DataFrame, table_path: str, checkpoint: str,
-                           buckets: int = CUSTOMER_BUCKETS) -> None:
+def customer_running_spend(payments_stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Running payments, spend and first/last payment time per loyalty
-    customer from the ingested payments stream, upserted into a customer
-    table bucketed by customer id."""
+    customer from the ingested payments stream."""
     agg = (payments_stream.where(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.sum(cents("total_amount")).alias("spent_cents"),
                 F.min("transaction_date").alias("first_payment_at"),
-                F.max("transaction_date").alias("last_payment_at"))
-           .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))))
-    _run_update(agg, table_path, checkpoint, ["customer_id"], "bucket")
+                F.max("transaction_date").alias("last_payment_at")))
+    _run_update(agg, table_path, checkpoint)
 
 
 def read_customer_running_spend(spark: SparkSession, table_path: str) -> DataFrame:
     schema = ("customer_id long, payments long, spent_cents long, "
-              "first_payment_at timestamp_ntz, last_payment_at timestamp_ntz, bucket long")
-    return (spark.read.schema(schema).parquet(table_path)
+              "first_payment_at timestamp_ntz, last_payment_at timestamp_ntz, batch long")
+    return (newest(spark.read.schema(schema).parquet(table_path), "customer_id")
             .select("customer_id", "payments", from_cents("spent_cents").alias("total_spent"),
                     "first_payment_at", "last_payment_at"))
 
@@ -181,12 +166,12 @@ def late_arrivals(payments_stream: DataFrame, table_path: str, checkpoint: str,
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.count_if(d > threshold_seconds).alias("late_payments"),
                 F.max(d).alias("max_delay_seconds")))
-    _run_update(agg, table_path, checkpoint, ["store_code"], None)
+    _run_update(agg, table_path, checkpoint)
 
 
 def read_late_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = "store_code string, payments long, late_payments long, max_delay_seconds long"
-    return (spark.read.schema(schema).parquet(table_path)
+    schema = "store_code string, payments long, late_payments long, max_delay_seconds long, batch long"
+    return (newest(spark.read.schema(schema).parquet(table_path), "store_code")
             .select("store_code", "payments", "late_payments",
                     (F.col("late_payments") / F.col("payments")).alias("late_share"),
                     "max_delay_seconds"))

@@ -1,49 +1,34 @@
 """Streaming jobs over the sale-row load stream, with corrections.
 
-Rows arrive in ``loaded_at`` order.  A row whose id was seen before replaces
-the earlier version when its loaded_at is later (a correction); an exact
-repeat changes nothing.  Aggregates over the current rows must therefore
-retract the replaced version.
-
-Each job keeps a log of current versions, partitioned by a block of ids and
-by micro-batch epoch: batch e writes the versions it made current to
-``versions/id_block=b/epoch=e`` and looks up the versions they replace among
-epochs below e only, reading just the id blocks present in the batch.  Spark
-replays an unfinished epoch with the same rows, so a replay recomputes the
-same output and overwrites the same partitions: nothing is lost or counted
-twice.
+Rows arrive in ``loaded_at`` order.  A row whose id was seen before replaces the earlier version
+when its loaded_at is later (a correction); an exact repeat changes nothing.  So each batch adds
+signed changes: plus the versions that became current, minus those they replaced.  Results are
+sums over these changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.dates import month_key
 from salescope.functions.money import cents, from_cents, profit_cents
 from salescope.operators.customers import AS_OF, score_customers
+from salescope.operators.profiles import latest_per_key
 from salescope.schema import SALES_COLUMNS, SALES_SCHEMA
 from salescope.session import checkpoint_root
-from salescope.streaming.tables import read_or_empty, run_available, upsert
+from salescope.streaming.tables import read_or_empty, run_available, write_batch
 
-VERSION_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField("id_block", T.LongType()),
-                                                     T.StructField("epoch", T.LongType())])
-CUSTOMER_BUCKETS = 64
-# Ids per partition of the version log; new sale ids arrive close together,
-# so a batch touches few blocks.
+# Ids per partition of the version table.  New sale ids arrive close together, so a batch
+# meets few of these partitions, and Spark prunes the others from the join.
 ID_BLOCK = 1_000_000
-# Largest list of partition values collected to prune a read; beyond it the
-# read is not pruned.
-PRUNE_LIST_LIMIT = 10_000
-# Every this many epochs a log is compacted into a snapshot, so that reads
-# take the newest snapshot plus the epochs after it, not the whole history.
-SNAPSHOT_EVERY = 64
-_MARK_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
-LAST_EPOCH = 2 ** 62
+VERSION_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField("batch", T.LongType()),
+                                                     T.StructField("id_block", T.LongType())])
 
 
 def sales_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -57,237 +42,92 @@ def sales_stream(spark: SparkSession, path: str, file_glob: str | None = None,
     return reader.parquet(path)
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(F.col("loaded_at").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def _partition_values(df: DataFrame, column: str) -> list | None:
-    """The distinct values of a partition column in ``df``, for pruning a
-    read, or None when there are more than PRUNE_LIST_LIMIT of them."""
-    values = [r[0] for r in df.select(column).distinct().limit(PRUNE_LIST_LIMIT + 1).collect()]
-    return None if len(values) > PRUNE_LIST_LIMIT else values
-
-
-def _dynamic_write(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace the partitions present in ``df``; rows are clustered by
-    partition first, so each partition gets one file per batch instead of
-    one per task."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def current_rows(spark: SparkSession, versions_path: str) -> DataFrame:
+    """The current version of every sale in the version table."""
+    return latest_per_key(read_or_empty(spark, versions_path, VERSION_SCHEMA).select(*SALES_COLUMNS), "id", "loaded_at")
 
 
-def read_log(spark: SparkSession, log_path: str, schema: T.StructType,
-             upto_epoch: int) -> DataFrame:
-    """Entries of an epoch-partitioned log up to and including ``upto_epoch``:
-    the newest snapshot taken at or below that epoch plus the epochs after it.
+def signed_versions(rows: DataFrame, versions_path: str, batch: int) -> DataFrame:
+    """Add a batch's new current versions to the version table.
 
-    Snapshots are committed by a row in a small marker table, so finding the
-    newest one never reads snapshot data.
+    Returns them with ``sign`` 1, and the versions that they replace with -1.  Only what earlier
+    batches wrote is looked up, so a repeated batch gives the same changes.
     """
-    marks = read_or_empty(spark, log_path + "_snapshot_marks", _MARK_SCHEMA)
-    last = marks.where(F.col("upto") <= upto_epoch).agg(F.max("upto")).first()[0]
-    log = read_or_empty(spark, log_path, schema).where(F.col("epoch") <= upto_epoch)
-    if last is None:
-        return log
-    snap_schema = T.StructType(schema.fields + [T.StructField("upto", T.LongType())])
-    snap = (read_or_empty(spark, log_path + "_snapshots", snap_schema)
-            .where(F.col("upto") == last).drop("upto"))
-    return log.where(F.col("epoch") > last).unionByName(snap)
-
-
-def snapshot_log(spark: SparkSession, log_path: str, schema: T.StructType, epoch: int,
-                 compact, partition_col: str, every: int = SNAPSHOT_EVERY) -> None:
-    """After every ``every`` epochs, write ``compact`` of the log up to
-    ``epoch`` as the snapshot ``upto=epoch`` and then commit it with a marker
-    row.  A replayed epoch rewrites the same snapshot; nothing is deleted."""
-    if (epoch + 1) % every:
-        return
-    rows = compact(read_log(spark, log_path, schema, epoch)).withColumn(
-        "upto", F.lit(epoch).cast("long"))
-    _dynamic_write(rows, log_path + "_snapshots", "upto", partition_col)
-    _dynamic_write(spark.createDataFrame([(epoch,)], _MARK_SCHEMA).withColumn("_upto", F.col("upto")),
-                   log_path + "_snapshot_marks", "_upto")
-
-
-def apply_versions(batch: DataFrame, versions_path: str, epoch: int,
-                   id_block: int = ID_BLOCK,
-                   snapshot_every: int = SNAPSHOT_EVERY) -> tuple[DataFrame, DataFrame]:
-    """Record the batch's winning versions; returns (winners, replaced).
-
-    winners: batch rows that become the current version of their id.
-    replaced: the earlier current versions they retract, with the loaded_at
-    of the version replacing them as ``replaced_at``.
-    """
-    spark = batch.sparkSession
+    spark = rows.sparkSession
     checkpoint_root(spark)
-    block = F.floor(F.col("id") / id_block).cast("long")
-    b = _latest(batch.select(*SALES_COLUMNS)).withColumn("id_block", block).checkpoint()
-    log = read_log(spark, versions_path, VERSION_SCHEMA, epoch - 1)
-    blocks = _partition_values(b, "id_block")
-    if blocks is not None:
-        log = log.where(F.col("id_block").isin(blocks))
-    prev = _latest(log.join(b.select("id"), "id", "left_semi").drop("epoch", "id_block"))
-    p = prev.select(*[F.col(c).alias("_p_" + c) for c in SALES_COLUMNS])
-    j = b.join(p, b["id"] == p["_p_id"], "left")
-    win = j.where(F.col("_p_id").isNull() | (F.col("loaded_at") > F.col("_p_loaded_at")))
-    winners = win.select(*SALES_COLUMNS, "id_block").checkpoint()
-    replaced = (win.where(F.col("_p_id").isNotNull())
-                .select(*[F.col("_p_" + c).alias(c) for c in SALES_COLUMNS],
-                        F.col("loaded_at").alias("replaced_at")).checkpoint())
-    _dynamic_write(winners.withColumn("epoch", F.lit(epoch).cast("long")), versions_path,
-                   "id_block", "epoch")
-    snapshot_log(spark, versions_path, VERSION_SCHEMA, epoch, _latest, "id_block",
-                 snapshot_every)
-    return winners.drop("id_block"), replaced
+    latest = latest_per_key(rows.select(*SALES_COLUMNS), "id", "loaded_at") \
+        .withColumn("id_block", F.floor(F.col("id") / ID_BLOCK).cast("long")).checkpoint()
+    before = read_or_empty(spark, versions_path, VERSION_SCHEMA).where(F.col("batch") < batch)
+    before = latest_per_key(before.join(latest.select("id_block", "id"), ["id_block", "id"], "left_semi"), "id", "loaded_at") \
+        .select("id", F.struct(*SALES_COLUMNS).alias("before"))
+    new = latest.join(before, "id", "left") \
+        .where(F.col("before").isNull() | (F.col("loaded_at") > F.col("before.loaded_at"))).checkpoint()
+    write_batch(new.drop("before").hint("rebalance", "id_block"), versions_path, batch, "id_block")
+    return new.select(*SALES_COLUMNS, F.lit(1).alias("sign")) \
+        .union(new.where("before IS NOT NULL").select("before.*", F.lit(-1)))
 
 
-def current_rows(spark: SparkSession, versions_path: str) -> DataFrame:
-    """The current version of every id recorded in the log."""
-    return _latest(read_log(spark, versions_path, VERSION_SCHEMA, LAST_EPOCH)
-                   .drop("epoch", "id_block"))
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
 
 # --- monthly revenue and profit ---------------------------------------------
 
-DELTA_SCHEMA = ("month string, transaction_count long, revenue_cents long, "
-                "profit_cents long, profit_rows long, epoch long")
-
-
-def _monthly_delta(rows: DataFrame, sign: int) -> DataFrame:
-    p = profit_cents()
-    return (rows.groupBy(month_key("sale_date").alias("month"))
-            .agg((F.count(F.lit(1)) * sign).alias("transaction_count"),
-                 (F.sum(cents("total_sale")) * sign).alias("revenue_cents"),
-                 (F.coalesce(F.sum(p), F.lit(0)) * sign).alias("profit_cents"),
-                 (F.count(p) * sign).alias("profit_rows")))
-
-
-def _monthly_batch(root: str, snapshot_every: int = SNAPSHOT_EVERY):
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id,
-                                           snapshot_every=snapshot_every)
-        delta = (_monthly_delta(winners, 1)
-                 .unionByName(_monthly_delta(replaced.drop("replaced_at"), -1))
-                 .groupBy("month").agg(*[F.sum(c).alias(c) for c in
-                                         ("transaction_count", "revenue_cents", "profit_cents",
-                                          "profit_rows")])
-                 .withColumn("epoch", F.lit(epoch_id).cast("long")))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(os.path.join(root, "monthly_deltas")))
-    return run
+_MONTHLY = ("transaction_count", "revenue_cents", "profit_cents", "profit_rows")
 
 
-def current_monthly(stream: DataFrame, root: str, checkpoint: str,
-                    snapshot_every: int = SNAPSHOT_EVERY) -> None:
-    """Keep monthly transactions, revenue and profit over the current rows.
+def _monthly_batch(root: str) -> Callable[[DataFrame, int], None]:
+    def run(rows: DataFrame, batch: int) -> None:
+        sign, profit = F.col("sign"), profit_cents()
+        changes = signed_versions(rows, os.path.join(root, "versions"), batch) \
+            .groupBy(month_key("sale_date").alias("month")).agg(
+                F.sum(sign).alias("transaction_count"), F.sum(sign * cents("total_sale")).alias("revenue_cents"),
+                F.sum(sign * profit).alias("profit_cents"), F.sum(F.when(profit.isNotNull(), sign)).alias("profit_rows"))
+        write_batch(changes, os.path.join(root, "monthly"), batch)
+    return run
+
 
-    Each batch writes a delta per month: plus the new current versions,
-    minus the versions they replace."""
-    run_available(stream.writeStream.foreachBatch(_monthly_batch(root, snapshot_every))
-                  .option("checkpointLocation", checkpoint))
+def current_monthly(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep monthly transactions, revenue and profit over the current rows."""
+    _run(stream, _monthly_batch(root), checkpoint)
 
 
 def read_current_monthly(spark: SparkSession, root: str) -> DataFrame:
-    d = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(root, "monthly_deltas"))
-    g = d.groupBy("month").agg(*[F.sum(c).alias(c) for c in
-                                 ("transaction_count", "revenue_cents", "profit_cents",
-                                  "profit_rows")])
-    return (g.where(F.col("transaction_count") > 0)
-            .select("month", F.col("transaction_count").cast("long"),
-                    from_cents("revenue_cents").alias("revenue"),
-                    F.when(F.col("profit_rows") > 0, from_cents("profit_cents")).alias("profit"))
-            .orderBy(F.asc_nulls_last("month")))
+    schema = f"month string, {', '.join(f'{name} long' for name in _MONTHLY)}"
+    return spark.read.schema(schema).parquet(os.path.join(root, "monthly")).groupBy("month") \
+        .agg(*(F.sum(name).alias(name) for name in _MONTHLY)).where("transaction_count > 0") \
+        .select("month", "transaction_count", from_cents("revenue_cents").alias("revenue"),
+                F.when(F.col("profit_rows") > 0, from_cents("profit_cents")).alias("profit")) \
+        .orderBy(F.asc_nulls_last("month"))
 
 
 # --- customer RFM kept current ------------------------------------------------
 
-CUSTOMER_LOG_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("sale_date", T.DateType()), T.StructField("total_sale", T.DoubleType()),
-    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("live", T.BooleanType()),
-    T.StructField("bucket", T.LongType()), T.StructField("epoch", T.LongType())])
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("long")
-
-
-def _compact_customer_log(log: DataFrame) -> DataFrame:
-    """Per (bucket, id) the latest entry, kept only when it is live: older
-    entries of the id in that bucket can no longer matter."""
-    w = Window.partitionBy("bucket", "id").orderBy(F.col("loaded_at").desc(), F.col("live").desc())
-    return (log.withColumn("_rn", F.row_number().over(w))
-            .where("_rn = 1 AND live").drop("_rn"))
-
-
-def _rfm_batch(root: str, buckets: int, snapshot_every: int = SNAPSHOT_EVERY):
-    """One micro-batch of the customer RFM job.
-
-    Besides the version log, the job keeps a log by customer bucket: every
-    winning version is written to its customer's bucket, and every replaced
-    version gets a tombstone in its own customer's bucket.  The current rows
-    of a customer are then the live latest versions among that bucket's
-    rows, so recomputing the touched customers reads only their buckets.
-    """
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        winners, replaced = apply_versions(batch, os.path.join(root, "versions"), epoch_id,
-                                           snapshot_every=snapshot_every)
-        cols = ["id", "customer_id", "sale_date", "total_sale", "loaded_at"]
-        live = winners.select(*cols, F.lit(True).alias("live"))
-        dead = replaced.select("id", "customer_id", F.lit(None).cast("date").alias("sale_date"),
-                               F.lit(None).cast("double").alias("total_sale"),
-                               F.col("replaced_at").alias("loaded_at"), F.lit(False).alias("live"))
-        entries = (live.unionByName(dead).withColumn("bucket", _bucket(buckets))
-                   .withColumn("epoch", F.lit(epoch_id).cast("long")))
-        log_path = os.path.join(root, "customer_rows")
-        _dynamic_write(entries, log_path, "bucket", "epoch")
-        touched = entries.select("customer_id", "bucket").distinct().checkpoint()
-        log = read_log(spark, log_path, CUSTOMER_LOG_SCHEMA, epoch_id)
-        touched_buckets = _partition_values(touched, "bucket")
-        if touched_buckets is not None:
-            log = log.where(F.col("bucket").isin(touched_buckets))
-        w = Window.partitionBy("id").orderBy(F.col("loaded_at").desc(), F.col("live").desc())
-        cur = (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND live"))
-        rows = cur.join(touched, cur["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
-        agg = (rows.groupBy("customer_id")
-               .agg(F.count(F.lit(1)).alias("frequency"),
-                    F.sum(cents("total_sale")).alias("monetary_cents"),
-                    F.max("sale_date").alias("last_date"))
-               .withColumn("bucket", _bucket(buckets)))
-        # A touched customer whose rows all moved to other customers keeps a
-        # row with frequency 0, which readers skip; deleting it could leave
-        # its partition empty, and an empty partition is not rewritten.
-        gone = (touched.join(agg, touched["customer_id"].eqNullSafe(agg["customer_id"]),
-                             "left_anti")
-                .select("customer_id", F.lit(0).cast("long").alias("frequency"),
-                        F.lit(None).cast("long").alias("monetary_cents"),
-                        F.lit(None).cast("date").alias("last_date"), "bucket"))
-        upsert(spark, os.path.join(root, "customers"), agg.unionByName(gone), ["customer_id"],
-               "bucket")
-        snapshot_log(spark, log_path, CUSTOMER_LOG_SCHEMA, epoch_id, _compact_customer_log,
-                     "bucket", snapshot_every)
+def _rfm_batch(root: str) -> Callable[[DataFrame, int], None]:
+    def run(rows: DataFrame, batch: int) -> None:
+        changes = signed_versions(rows, os.path.join(root, "versions"), batch).groupBy("customer_id", "sale_date") \
+            .agg(F.sum("sign").alias("sales"), F.sum(F.col("sign") * cents("total_sale")).alias("cents"))
+        write_batch(changes, os.path.join(root, "customer_days"), batch)
     return run
 
 
-def customer_rfm(stream: DataFrame, root: str, checkpoint: str,
-                 buckets: int = CUSTOMER_BUCKETS, snapshot_every: int = SNAPSHOT_EVERY) -> None:
-    """Keep per-customer frequency, spend and last purchase current.
+def customer_rfm(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep each customer's frequency, spend and last purchase current.
 
-    Only customers touched by a batch (by a new version or a retracted one)
-    are recomputed, from their current rows, and upserted by customer id."""
-    run_available(stream.writeStream.foreachBatch(_rfm_batch(root, buckets, snapshot_every))
-                  .option("checkpointLocation", checkpoint))
+    A batch adds changes per customer and day of sale, of the customers that it touches.  With
+    days kept apart, a last purchase that is taken back uncovers the one before it.
+    """
+    _run(stream, _rfm_batch(root), checkpoint)
 
 
 def read_customer_rfm(spark: SparkSession, root: str,
                       as_of: str | dt.date | None = AS_OF) -> DataFrame:
-    schema = "customer_id long, frequency long, monetary_cents long, last_date date, bucket long"
-    agg = (spark.read.schema(schema).parquet(os.path.join(root, "customers"))
-           .where(F.col("frequency") > 0))
-    return score_customers(agg, as_of).select(
+    days = spark.read.schema("customer_id long, sale_date date, sales long, cents long") \
+        .parquet(os.path.join(root, "customer_days")).groupBy("customer_id", "sale_date") \
+        .agg(F.sum("sales").alias("sales"), F.sum("cents").alias("cents")).where("sales > 0")
+    customers = days.groupBy("customer_id").agg(
+        F.sum("sales").alias("frequency"), F.sum("cents").alias("monetary_cents"), F.max("sale_date").alias("last_date"))
+    return score_customers(customers, as_of).select(
         "customer_id", "recency_days", "frequency", "monetary", "recency_score",
         "frequency_score", "monetary_score", "rfm_total", "customer_segment")
 

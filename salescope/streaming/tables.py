@@ -1,24 +1,18 @@
-"""Result tables kept up to date by streaming jobs.
+"""Result tables of streaming jobs: every micro-batch adds a partition of its own.
 
-Spark's Parquet tables have no MERGE, so an upsert here rewrites only the
-partitions that a batch touches (dynamic partition overwrite): the stored
-rows of those partitions are merged with the batch in memory of the
-executors, checkpointed to cut the lineage to the files being replaced, and
-written back.  Rewriting a partition with the same rows is harmless, so a
-replayed micro-batch leaves the table as it was.
+Nothing that an earlier batch wrote is ever rewritten.  A batch that stopped half-way is run
+again by Spark with the same rows and replaces only its own partition, so no row is lost or
+counted twice.  Readers take the newest row per key, or add up signed changes.  A table and
+the checkpoint folder of its job belong together.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from salescope.session import checkpoint_root
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -27,37 +21,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def write_batch(rows: DataFrame, path: str, batch: int, *partition_by: str) -> None:
+    """Write a micro-batch's rows as the partition ``batch`` of the table at ``path``."""
+    (rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *partition_by).parquet(path))
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           partition_col: str | None = None) -> None:
-    """Replace or insert ``updates`` rows by ``keys`` (NULL keys match NULL)
-    in the Parquet table at ``path``.
-
-    With ``partition_col`` only the partitions present in ``updates`` are
-    read and rewritten; without it the (small) table is rewritten whole.
-    Rows are never deleted, so no rewritten partition ends up empty (an
-    empty partition would keep its old files under dynamic overwrite).
-    """
-    checkpoint_root(spark)
-    existing = read_or_empty(spark, path, updates.schema)
-    if partition_col:
-        touched = updates.select(partition_col).distinct()
-        existing = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]),
-                                 "left_semi")
-    keep = existing.join(updates, _key_match(existing, updates, keys), "left_anti")
-    merged = keep.unionByName(updates)
-    if partition_col:
-        merged = merged.repartition(partition_col)
-    merged = merged.checkpoint()
-    writer = merged.write.mode("overwrite")
-    if partition_col:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+def newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The row that the latest batch wrote for each key; NULL is a key like any other."""
+    order = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+    return rows.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn", "batch")
 
 
 def run_available(query_builder) -> None:
@@ -67,32 +40,3 @@ def run_available(query_builder) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str, order_col: str,
-                 buckets: int = 64) -> None:
-    """Upsert ``batch`` into the keyed table at ``path``: per key the row with
-    the latest ``order_col`` wins; an equal or older row changes nothing.
-
-    The table is partitioned by a hash bucket of the key, and only the
-    buckets present in the batch are read, merged and rewritten.  Merging
-    batches in any order gives the same table.
-    """
-    checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("long")
-    b = batch.withColumn("_bucket", bucket)
-    existing = read_or_empty(spark, path, b.schema)
-    touched = b.select("_bucket").distinct()
-    existing = existing.join(touched, "_bucket", "left_semi")
-    both = existing.unionByName(b)
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-    merged = (both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-              .repartition("_bucket").checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-
-
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by :func:`merge_latest`, without its bucket column."""
-    full = T.StructType(schema.fields + [T.StructField("_bucket", T.LongType())])
-    return read_or_empty(spark, path, full).drop("_bucket")

@@ -126,7 +126,7 @@ def test_merging_batches_in_any_order(spark, odd):
     from salescope.operators.profiles import customer_profile_current, merge_profiles
     from salescope.operators.quality import merge_sales, sales_current_rows
     from salescope.schema import PROFILE_SCHEMA, SALES_SCHEMA
-    from salescope.streaming.tables import merge_latest, read_merged
+    from salescope.streaming.tables import write_batch
 
     sales = read_table(spark, odd, "retail_sales")
     profiles_df = read_table(spark, odd, "customer_profiles")
@@ -138,9 +138,9 @@ def test_merging_batches_in_any_order(spark, odd):
         cur = merge_sales(cur, p)
     assert cur.exceptAll(want_sales).count() == 0 and want_sales.exceptAll(cur).count() == 0
     path = os.path.join(tempfile.mkdtemp(prefix="salescope-merge-"), "t")
-    for p in [parts[1], parts[2], parts[0], parts[1]]:
-        merge_latest(spark, path, p, "id", "loaded_at", buckets=4)
-    got = read_merged(spark, path, SALES_SCHEMA)
+    for i, p in enumerate([parts[1], parts[2], parts[0], parts[1]]):
+        write_batch(p, path, i)
+    got = sales_current_rows(spark.read.schema(SALES_SCHEMA).parquet(path))
     assert got.exceptAll(want_sales).count() == 0 and want_sales.exceptAll(got).count() == 0
     cur = profiles_df.limit(0)
     for p in _batches(profiles_df, 4)[::-1]:

@@ -95,11 +95,10 @@ def sales_run(spark, odd):
     _drop(landing, chunks, 0, 3)
 
     def run():
-        # Small snapshot intervals so that reads combine snapshots and epochs.
         S.current_monthly(S.sales_stream(spark, landing, max_files_per_trigger=1), root_m,
-                          os.path.join(root_m, "ck"), snapshot_every=2)
+                          os.path.join(root_m, "ck"))
         S.customer_rfm(S.sales_stream(spark, landing, max_files_per_trigger=1), root_r,
-                       os.path.join(root_r, "ck"), snapshot_every=3)
+                       os.path.join(root_r, "ck"))
 
     run()
     _drop(landing, chunks, 3, 5)
@@ -112,7 +111,7 @@ def test_current_monthly_retracts_corrections(spark, odd, sales_run):
                      S.SALES_CURRENT_MONTHLY_STREAM_SQL, odd)
 
 
-def test_version_log_holds_current_rows(spark, odd, sales_run):
+def test_version_table_holds_current_rows(spark, odd, sales_run):
     from salescope.operators.quality import SALES_CURRENT_ROWS_SQL
     assert_same_rows(S.current_rows(spark, os.path.join(sales_run[0], "versions")),
                      SALES_CURRENT_ROWS_SQL, odd)
@@ -126,7 +125,7 @@ def test_replayed_monthly_batch_is_idempotent(spark, odd):
     root = tempfile.mkdtemp(prefix="salescope-monthly-replay-")
     rows = spark.read.parquet(os.path.join(odd, "retail_sales.parquet"))
     a, b = rows.where("id % 2 = 0"), rows.where("id % 2 = 1")
-    sink = S._monthly_batch(root, snapshot_every=1)
+    sink = S._monthly_batch(root)
     sink(a, 0)
     sink(b, 1)
     once = sorted(map(str, S.read_current_monthly(spark, root).collect()))
@@ -136,9 +135,7 @@ def test_replayed_monthly_batch_is_idempotent(spark, odd):
 
 
 
-
-@pytest.mark.parametrize("snapshot_every", [1, 2, 64])
-def test_correction_moving_a_sale_between_customers(spark, snapshot_every):
+def test_correction_moving_a_sale_between_customers(spark):
     import datetime as dt
     from salescope.operators.customers import rfm_customer_scores
     from salescope.operators.quality import sales_current_rows
@@ -154,7 +151,7 @@ def test_correction_moving_a_sale_between_customers(spark, snapshot_every):
                [row(1, 8, 10.0, 3), row(2, 7, 20.0, 2)],
                [row(2, 9, 20.0, 4)]]
     root = tempfile.mkdtemp(prefix="salescope-rfm-move-")
-    sink = S._rfm_batch(root, buckets=4, snapshot_every=snapshot_every)
+    sink = S._rfm_batch(root)
     seen = []
     for epoch, rows in enumerate(batches):
         df = spark.createDataFrame(rows, SALES_SCHEMA)
@@ -166,3 +163,53 @@ def test_correction_moving_a_sale_between_customers(spark, snapshot_every):
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     final = {r.customer_id: r.frequency for r in S.read_customer_rfm(spark, root).collect()}
     assert final == {8: 1, 9: 1, None: 1}
+
+
+def _stops_halfway(monkeypatch, module):
+    """Make a job fail after its third batch has written half of its rows, once per table."""
+    whole = module.write_batch
+    stopped = []
+
+    def write(rows, path, batch, *partition_by):
+        if batch == 2 and path not in stopped:
+            stopped.append(path)
+            whole(rows.sample(0.5, 1), path, batch, *partition_by)
+            raise RuntimeError("stopped")
+        whole(rows, path, batch, *partition_by)
+    monkeypatch.setattr(module, "write_batch", write)
+
+
+@pytest.mark.parametrize("job", ["daily", "hourly", "customers", "late"])
+def test_payment_job_stopped_in_mid_write(spark, odd, monkeypatch, job):
+    landing, chunks = _landing(spark, odd, "pos_transactions", "received_at", 4)
+    root = tempfile.mkdtemp(prefix="salescope-stop-")
+    _drop(landing, chunks, 0, 4)
+    P.ingest_payments(P.payment_stream(spark, landing, max_files_per_trigger=1), root + "/payments", root + "/ingest")
+    run, read, sql = {"daily": (P.daily_store_revenue, P.read_daily_store_revenue, P.POS_DAILY_STORE_REVENUE_STREAM_SQL),
+                      "hourly": (P.hourly_windows, P.read_hourly_windows, P.POS_HOURLY_WINDOWS_SQL),
+                      "customers": (P.customer_running_spend, P.read_customer_running_spend, P.POS_CUSTOMER_RUNNING_SPEND_SQL),
+                      "late": (P.late_arrivals, P.read_late_arrivals, P.POS_LATE_ARRIVALS_SQL)}[job]
+
+    def start():
+        run(spark.readStream.schema(P._LEDGER_SCHEMA).option("maxFilesPerTrigger", 5).parquet(root + "/payments"),
+            root + "/result", root + "/checkpoint")
+    _stops_halfway(monkeypatch, P)
+    with pytest.raises(Exception):
+        start()
+    start()
+    assert_same_rows(read(spark, root + "/result"), sql, odd)
+
+
+@pytest.mark.parametrize("job", ["monthly", "customers"])
+def test_sales_job_stopped_in_mid_write(spark, odd, monkeypatch, job):
+    landing, chunks = _landing(spark, odd, "retail_sales", "loaded_at", 4)
+    root = tempfile.mkdtemp(prefix="salescope-stop-")
+    _drop(landing, chunks, 0, 4)
+    run, read, sql = {"monthly": (S.current_monthly, S.read_current_monthly, S.SALES_CURRENT_MONTHLY_STREAM_SQL),
+                      "customers": (S.customer_rfm, S.read_customer_rfm, S.CUSTOMER_RFM_INCREMENTAL_SQL)}[job]
+    _stops_halfway(monkeypatch, S)
+    for _ in range(2):          # once while versions are written, once while changes are
+        with pytest.raises(Exception):
+            run(S.sales_stream(spark, landing, max_files_per_trigger=1), root, root + "/checkpoint")
+    run(S.sales_stream(spark, landing, max_files_per_trigger=1), root, root + "/checkpoint")
+    assert_same_rows(read(spark, root), sql, odd)
