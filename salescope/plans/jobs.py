@@ -326,9 +326,10 @@ def saved_monthly_sales(spark, base_dir):
     return sql.saved_monthly_sales(spark, read_table(spark, base_dir, "pos_transactions"))
 
 
-def _load_and_store(spark, base_dir, loader, name):
-    rows, quarantine = loader(read_table(spark, base_dir, "export_lines"))
+def _load_and_store(spark, base_dir, parse, name):
     out = _out(spark, name)
+    parse(read_table(spark, base_dir, "export_lines")).write.parquet(out + "/parsed")
+    rows, quarantine = exports.split_valid(spark.read.parquet(out + "/parsed"))
     quarantine.write.parquet(out + "/quarantine")
     rows.write.parquet(out + "/rows")
     table = files.parquet_load(spark, out + "/rows")
@@ -339,11 +340,11 @@ def _load_and_store(spark, base_dir, loader, name):
 
 
 def csv_export_load(spark, base_dir):
-    return _load_and_store(spark, base_dir, exports.csv_export_load, "csv_export_load")
+    return _load_and_store(spark, base_dir, exports.parse_csv, "csv_export_load")
 
 
 def jsonl_export_load(spark, base_dir):
-    return _load_and_store(spark, base_dir, exports.jsonl_export_load, "jsonl_export_load")
+    return _load_and_store(spark, base_dir, exports.parse_jsonl, "jsonl_export_load")
 
 
 def sales_incremental_load(spark, base_dir, batches: int = 4):
@@ -503,7 +504,8 @@ def revenue_restatements(spark, base_dir):
 def sales_all_sources(spark, base_dir):
     """Write the combined sales of feed and export files, and what was quarantined on the way."""
     out = _out(spark, "sales_all_sources")
-    exported, unparsed = exports.load_exports(read_table(spark, base_dir, "export_lines"))
+    exports.parse_exports(read_table(spark, base_dir, "export_lines")).write.parquet(out + "/parsed_lines")
+    exported, unparsed = exports.split_valid(spark.read.parquet(out + "/parsed_lines"))
     unparsed.write.parquet(out + "/unparsed_lines")
     conformed, quarantined = quality.all_sources(_sales(spark, base_dir), exported, read_table(spark, base_dir, "products"))
     quarantined.write.parquet(out + "/quarantine")

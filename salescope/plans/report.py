@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +20,26 @@ from pyspark.sql import types as T
 
 from salescope.operators import categories, customers, overview, profit, quality, trends
 from salescope.schema import SALES_COLUMNS
-from salescope.sources.exports import load_exports
+from salescope.sources.exports import parse_exports, split_valid
 
 log = logging.getLogger(__name__)
 
 
-def with_exports(sales: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sales table plus the valid rows of the export files (which carry
-    no product or load time); also returns the quarantined export lines."""
-    rows, quarantine = load_exports(lines)
+def with_exports(sales: DataFrame, rows: DataFrame) -> DataFrame:
+    """The sales table plus the valid rows of the export files, which carry
+    no product or load time."""
     extra = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
                           for c, t in zip(SALES_COLUMNS, [f.dataType for f in
                                                           sales.select(*SALES_COLUMNS).schema])])
-    return sales.select(*SALES_COLUMNS).unionByName(extra), quarantine
+    return sales.select(*SALES_COLUMNS).unionByName(extra)
 
 
 def analyses(sales: DataFrame, as_of: str = customers.AS_OF) -> dict[str, DataFrame]:
     """Every analysis of the sales table, by name."""
     return {
         "overview_stats": overview.overview_stats(sales),
+        "top_categories": overview.top_categories(sales),
+        "headline_insights": customers.headline_insights(sales, as_of),
         "category_breakdown": overview.category_breakdown(sales),
         "gender_breakdown": overview.gender_breakdown(sales),
         "top_customers": overview.top_customers(sales),
@@ -66,24 +68,22 @@ def _fmt(v) -> str:
     return f"{v:,.2f}" if isinstance(v, float) else str(v)
 
 
-def text_report(sales: DataFrame, as_of: str = customers.AS_OF) -> list[str]:
-    """Report lines from bounded results: headline figures, top categories,
-    RFM segments, profitability and the conclusions."""
-    ov = overview.overview_stats(sales).first()
+def text_report(results: Callable[[str], DataFrame]) -> list[str]:
+    """Report lines from small results, which ``results`` gives by name: headline figures, top
+    categories, RFM segments, profitability and the conclusions."""
     lines = ["SALES ANALYSIS REPORT", "", "Overview"]
-    lines += [f"  {k}: {_fmt(v)}" for k, v in ov.asDict().items()]
+    lines += [f"  {k}: {_fmt(v)}" for k, v in results("overview_stats").first().asDict().items()]
     lines += ["", "Top categories by revenue"]
-    for r in overview.top_categories(sales).collect():
+    for r in results("top_categories").orderBy("rank").collect():
         lines.append(f"  {r['rank']}. {r['category']}: {_fmt(r['revenue'])} "
                      f"({r['transactions']} transactions)")
     lines += ["", "Customer segments (RFM)"]
-    for r in customers.rfm_segments(sales, as_of).collect():
+    for r in results("rfm_segments").orderBy(F.desc("avg_monetary"), "customer_segment").collect():
         lines.append(f"  {r['customer_segment']}: {r['customer_count']} customers, "
                      f"mean spend {_fmt(r['avg_monetary'])}")
-    po = profit.profit_overall(sales).first()
     lines += ["", "Profitability"]
-    lines += [f"  {k}: {_fmt(v)}" for k, v in po.asDict().items()]
-    hi = customers.headline_insights(sales, as_of).first()
+    lines += [f"  {k}: {_fmt(v)}" for k, v in results("profit_overall").first().asDict().items()]
+    hi = results("headline_insights").first()
     lines += ["", "Conclusions",
               f"  Best category: {hi['best_category']} ({_fmt(hi['best_category_revenue'])})",
               f"  Champions: {hi['champions_count']} customers"]
@@ -96,11 +96,14 @@ def run_report(spark: SparkSession, sales: DataFrame, export_lines: DataFrame, o
     earlier results (nothing is overwritten); returns one row per written
     table: name, rows and path.
 
-    Each analysis reads the inputs itself, so every scan is pruned to the
-    columns that analysis needs; nothing is cached.  The independent writes
+    The export lines are parsed once, into a table.  Each analysis reads the tables
+    itself, so every scan is pruned to the columns it needs.  The independent writes
     are submitted a few at a time so that small jobs share the cluster.
     """
-    combined, quarantine = with_exports(sales, export_lines)
+    parsed = os.path.join(out_dir, "parsed_export_lines")
+    parse_exports(export_lines).write.parquet(parsed)
+    rows, quarantine = split_valid(spark.read.parquet(parsed))
+    combined = with_exports(sales, rows)
     targets = {"export_quarantine": (quarantine, os.path.join(out_dir, "export_quarantine"))}
     for name, df in analyses(combined, as_of).items():
         targets[name] = (df, os.path.join(out_dir, "tables", name))
@@ -114,7 +117,7 @@ def run_report(spark: SparkSession, sales: DataFrame, export_lines: DataFrame, o
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         written = list(pool.map(write, targets.items()))
     report_path = os.path.join(out_dir, "report")
-    lines = text_report(combined, as_of)
+    lines = text_report(lambda name: spark.read.parquet(targets[name][1]))
     (spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
      .write.text(report_path))
     written.append(("text_report", len(lines), report_path))

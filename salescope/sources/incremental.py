@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from salescope.functions.joins import bounded_broadcast
 from salescope.schema import LOADED_EXPORT_SCHEMA, QUARANTINE_SCHEMA
 from salescope.session import checkpoint_root
-from salescope.sources.exports import load_exports
+from salescope.sources.exports import parse_exports, split_valid
 
 log = logging.getLogger(__name__)
 
@@ -52,25 +53,26 @@ def file_order(name_col: str = "file_name"):
 
 
 def load_next_batch(spark: SparkSession, lines: DataFrame, root: str,
-                    batch_files: int | None = None) -> int:
+                    batch_files: int | None = None, listed: DataFrame | None = None) -> int:
     """Load the next batch of not-yet-loaded files; returns the number of
-    files in the batch (0 when nothing is left)."""
+    files in the batch (0 when nothing is left).
+
+    ``listed`` holds the file names, if they are known; else all lines are read for them."""
     checkpoint_root(spark)
     ledger = _ledger(spark, root)
     k = ledger.agg(F.max("batch")).first()[0]
     k = 0 if k is None else k + 1
-    pending = (lines.select("file_name").distinct()
-               .join(ledger.select("file_name"), "file_name", "left_anti"))
+    if listed is None:
+        listed = lines.select("file_name").distinct()
+    pending = listed.join(ledger.select("file_name"), "file_name", "left_anti")
     if batch_files is not None:
         pending = pending.orderBy(*file_order()).limit(batch_files)
     names = pending.withColumn("batch", F.lit(k).cast("long")).checkpoint()
     n_files = names.count()
     if n_files == 0:
         return 0
-    chosen = F.broadcast(names.select("file_name")) if batch_files is not None \
-        else names.select("file_name")
-    batch_lines = lines.join(chosen, "file_name", "left_semi")
-    rows, quarantine = load_exports(batch_lines)
+    batch_lines = lines.join(bounded_broadcast(names.select("file_name")), "file_name", "left_semi")
+    rows, quarantine = split_valid(parse_exports(batch_lines).checkpoint())
     part = f"batch={k}"
     quarantine.write.mode("overwrite").parquet(os.path.join(root, "quarantine", part))
     rows.write.mode("overwrite").parquet(os.path.join(root, "rows", part))
@@ -83,9 +85,11 @@ def incremental_load(spark: SparkSession, lines: DataFrame, root: str,
                      batch_files: int | None = None, max_batches: int | None = None) -> int:
     """Load batches until no new file is left (or ``max_batches`` ran);
     returns how many batches were loaded in this call."""
+    checkpoint_root(spark)
+    listed = lines.select("file_name").distinct().checkpoint()
     done = 0
     while max_batches is None or done < max_batches:
-        if load_next_batch(spark, lines, root, batch_files) == 0:
+        if load_next_batch(spark, lines, root, batch_files, listed) == 0:
             break
         done += 1
     return done
