@@ -69,11 +69,10 @@ def test_texts_that_share_an_id_are_kept(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, one), (1, one), (1, other)])
 
 
-def test_fingerprints_and_edits(spark):
-    rows = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(spark.createDataFrame(ODD, DOCS)).collect()}
-    assert rows[3]["fingerprint"] == rows[5]["fingerprint"] and rows[1]["fingerprint"] == rows[2]["fingerprint"]
-    assert rows[1]["near_next"] == 1.0 and rows[3]["n_chars"] == 38 and all(0 <= r["near_edited"] <= 1 for r in rows.values())
+def test_equal_texts_have_equal_fingerprints(spark):
     sets = spark.createDataFrame(ODD, DOCS).select("doc_id", spot_signatures.signatures("text").alias("signatures"))
+    prints = {r[0]: r[1] for r in sets.select("doc_id", spot_signatures.fingerprint("signatures")).collect()}
+    assert prints[3] == prints[5] != prints[6] and prints[1] == prints[2] != prints[4]
     pairs, members = spot_signatures.similar_fingerprints(sets)
     assert pairs.count() == 0
     assert {r["doc_id"]: r["first"] for r in members.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 3, 6: 6}
