@@ -10,7 +10,7 @@ separates the article from menus, notices, adverts, comments and other boilerpla
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -50,6 +50,8 @@ SENTENCE_EVIDENCE = 0.7
 PRIOR = -1.0
 # Cost of separating two blocks that follow each other, by whether they share a container.
 SAME_CONTAINER, NEXT_CONTAINER = 1.5, 0.25
+# Capacities up to this are rounding errors.
+_NONE = 1e-9
 
 _NAME_WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -81,7 +83,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]     # tag, evidence so far, number
+        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]     # tag, evidence so far, container
+        self.n_open: Counter[str] = Counter()
         self.skipped = self.links = self.numbers = self.linked = 0
         self.parts: list[str] = []
 
@@ -93,8 +96,7 @@ class _BlockReader(HTMLParser):
             evidence += LINK_EVIDENCE * min(1.0, self.linked / len(text))
             if text[-1] in ".!?\"'”»…":
                 evidence += SENTENCE_EVIDENCE
-            container = next((n for tag, _, n in reversed(self.open) if tag in BLOCK_TAGS and tag != "p"), 0)
-            self.blocks.append(Block(text, evidence, container))
+            self.blocks.append(Block(text, evidence, self.open[-1][2]))
         self.parts, self.linked = [], 0
 
     def close(self) -> None:
@@ -103,6 +105,7 @@ class _BlockReader(HTMLParser):
 
     def _pop(self, at: int) -> None:
         for tag, _, _ in self.open[at:]:
+            self.n_open[tag] -= 1
             self.skipped -= tag in SKIPPED_TAGS
             self.links -= tag == "a"
         del self.open[at:]
@@ -124,7 +127,9 @@ class _BlockReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         self.numbers += 1
-        self.open.append((tag, self.open[-1][1] + _evidence_of(tag, attrs), self.numbers))
+        container = self.numbers if tag in BLOCK_TAGS and tag != "p" else self.open[-1][2]
+        self.open.append((tag, self.open[-1][1] + _evidence_of(tag, attrs), container))
+        self.n_open[tag] += 1
         self.skipped += tag in SKIPPED_TAGS
         self.links += tag == "a"
 
@@ -134,7 +139,7 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.n_open[tag] else ():
             if self.open[at][0] == tag:
                 self._pop(at)
                 break
@@ -156,40 +161,73 @@ def page_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _levels(room: list[float], around: list[dict[int, float]]) -> list[int]:
+    """Steps over edges with capacity left from the nearest node with flow to send; -1: out of reach."""
+    level = [0 if x > _NONE else -1 for x in room]
+    reached = [i for i, x in enumerate(level) if x == 0]
+    for i in reached:
+        for j, capacity in around[i].items():
+            if level[j] < 0 and capacity > _NONE:
+                level[j] = level[i] + 1
+                reached.append(j)
+    return level
+
+
+def _send(start: int, room: list[float], around: list[dict[int, float]], level: list[int],
+          near: list[list[int]], tried: list[int]) -> None:
+    """Send flow from one node along rising levels until it has none left or no way remains.
+
+    ``tried`` counts the neighbours of each node that lead nowhere any more.
+    """
+    path = [start]
+    while room[start] > _NONE:
+        i = path[-1]
+        if room[i] < -_NONE:
+            steps = list(zip(path, path[1:]))
+            flow = min(room[start], -room[i], *(around[a][b] for a, b in steps))
+            room[start] -= flow
+            room[i] += flow
+            for a, b in steps:
+                around[a][b] -= flow
+                around[b][a] += flow
+            # Go on from the first edge that is full now.
+            full = next((at for at, (a, b) in enumerate(steps) if around[a][b] <= _NONE), len(steps))
+            del path[full + 1:]
+            continue
+        while tried[i] < len(near[i]):
+            j = near[i][tried[i]]
+            if level[j] == level[i] + 1 and around[i][j] > _NONE:
+                path.append(j)
+                break
+            tried[i] += 1
+        else:
+            path.pop()
+            if not path:
+                return
+            tried[path[-1]] += 1
+
+
 def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes lie on the first terminal's side of a minimum cut.
 
     ``gains`` are the nodes' net capacities to the first terminal (negative: to the second),
-    ``edges`` undirected capacities between nodes.  Flow is augmented along shortest paths.
+    ``edges`` undirected capacities between nodes.  Each pass fills all ways that lead
+    straight away from the nodes with flow to send, so a few passes do for long pages.
     """
     room = list(gains)
     around: list[dict[int, float]] = [{} for _ in gains]
     for i, j, capacity in edges:
         around[i][j] = around[i].get(j, 0.0) + capacity
         around[j][i] = around[j].get(i, 0.0) + capacity
+    near = [list(nodes) for nodes in around]
     while True:
-        before = {i: i for i, x in enumerate(room) if x > 1e-9}
-        queue, end = deque(before), -1
-        while queue and end < 0:
-            i = queue.popleft()
-            for j, capacity in around[i].items():
-                if capacity > 1e-9 and j not in before:
-                    before[j] = i
-                    if room[j] < -1e-9:
-                        end = j
-                        break
-                    queue.append(j)
-        if end < 0:
-            return [i in before for i in range(len(gains))]
-        path = [end]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        flow = min(room[path[-1]], -room[end], *(around[i][j] for j, i in zip(path, path[1:])))
-        room[path[-1]] -= flow
-        room[end] += flow
-        for j, i in zip(path, path[1:]):
-            around[i][j] -= flow
-            around[j][i] += flow
+        level = _levels(room, around)
+        if not any(x >= 0 and r < -_NONE for x, r in zip(level, room)):
+            return [x >= 0 for x in level]
+        tried = [0] * len(room)
+        for start, x in enumerate(level):
+            if x == 0:
+                _send(start, room, around, level, near, tried)
 
 
 def main_text(html: str | None) -> str:
@@ -217,7 +255,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """
     pages = pages.drop("text", "n_chars")
     rest = [c for c in pages.columns if c != html_column]
-    pages = pages.select(*rest, html_column)
+    # Backticks, as other columns may have dots in their names.
+    others = [F.col(f"`{name}`") for name in rest]
+    pages = pages.select(*others, html_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,7 +266,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
                 [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=[*rest, "text", "n_chars"])
 
-    schema = pages.select(*rest, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
+    schema = pages.select(*others, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
     return pages.mapInArrow(run, schema)
 
 

@@ -235,3 +235,22 @@ def test_stages_keep_the_columns_they_are_given(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows) and kept.count() > 30
+
+
+def test_long_pages_are_cut_in_a_few_passes(monkeypatch):
+    passes, levels = [], page_text._levels
+    monkeypatch.setattr(page_text, "_levels", lambda *args: passes.append(1) or levels(*args))
+    parts = [f"<p>A sentence of the article, number {i}.</p>" if i % 700 < 400 else f"<p><a href=x>link {i}</a></p>"
+             for i in range(50_000)]
+    text = page_text.main_text("<div>".join(parts))
+    assert text.count("\n") > 20_000 and "link" not in text and len(passes) < 50
+
+
+def test_pages_keep_their_other_columns_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "<p>One two three four five six seven eight nine ten.</p>", 5, "a"), (1, None, 6, "b"),
+                                   (1, None, 6, "b")], "page_id long, html string, n_chars int, `x.y` string")
+    found = page_text.extract_main_text(pages)
+    assert found.columns == ["page_id", "x.y", "text", "n_chars"]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("a", "One two three four five six seven eight nine ten.", 49), ("b", "", 0), ("b", "", 0)]
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
