@@ -255,19 +255,19 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """
     pages = pages.drop("text", "n_chars")
     rest = [c for c in pages.columns if c != html_column]
-    # Backticks, as other columns may have dots in their names.
-    others = [F.col(f"`{name}`") for name in rest]
-    pages = pages.select(*others, html_column)
+    # Arrow functions can't take columns with dots in their names, so all travel under plain ones.
+    plain = [f"given_{i}" for i in range(len(rest))]
+    pages = pages.select(*(F.col(f"`{name}`") for name in [*rest, html_column])).toDF(*plain, "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(page.as_py()) for page in batch.column(len(rest))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                names=[*rest, "text", "n_chars"])
+                names=[*plain, "text", "n_chars"])
 
-    schema = pages.select(*others, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
-    return pages.mapInArrow(run, schema)
+    schema = pages.select(*plain, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
+    return pages.mapInArrow(run, schema).toDF(*rest, "text", "n_chars")
 
 
 def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:
