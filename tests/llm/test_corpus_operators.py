@@ -254,3 +254,26 @@ def test_pages_keep_their_other_columns_and_repeated_rows(spark):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [
         ("a", "One two three four five six seven eight nine ten.", 49), ("b", "", 0), ("b", "", 0)]
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_divided_and_split_buckets_keep_every_near_neighbour(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    # Half of all vectors lie in one narrow direction, which no rotation divides well.
+    vectors = np.concatenate([rng.normal(size=(400, 16)), np.ones((400, 16)) + rng.normal(size=(400, 16)) * 1e-4])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest_neighbours, "BUCKET_COMPONENTS", 16 * 30)
+    monkeypatch.setattr(nearest_neighbours, "ROTATIONS", 3)
+    known = nearest_neighbours._divide(df.selectExpr("vec_id", "embedding", "false asks"))[16]
+    assert all(len(b.divided) > 1 and len(b.split) and b.parts.max() > 3 for b in known)
+    found = nearest_neighbours.nearest_neighbours(df, k=5).collect()
+    exact = {(q, int(v)) for q in range(0, 800, 20)
+             for v in [v for v in np.argsort(-(vectors @ vectors[q]), kind="stable") if v != q][:5]}
+    assert len(found) == len(exact) and len(exact & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(exact)
+
+
+def test_neighbours_of_few_and_repeated_rows(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 1.0]), (None, [1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert {tuple(r) for r in nearest_neighbours.nearest_neighbours(df).collect()} == {(0, 1, 7, 2.0)}
+    assert nearest_neighbours.nearest_neighbours(df.limit(0)).count() == 0
