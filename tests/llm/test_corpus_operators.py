@@ -277,3 +277,24 @@ def test_neighbours_of_few_and_repeated_rows(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert {tuple(r) for r in nearest_neighbours.nearest_neighbours(df).collect()} == {(0, 1, 7, 2.0)}
     assert nearest_neighbours.nearest_neighbours(df.limit(0)).count() == 0
+
+
+def test_url_labels_come_from_rules_and_labelled_urls(spark):
+    urls = [f"http://a.com/de/{x}/{y}" for x in "pqrs" for y in "tuvwxyz"] + ["http://a.com/fr/q", "http://b.com/x/p", "http://b.com/y/p"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = spark.createDataFrame([(f"http://b.com/{s}/{x}", s == "x") for s in "xy" for x in "abcdefghijklmnopqrs"] + [(None, True)],
+                                     "url string, bad boolean")
+    rows = url_templates.judge_urls(pages, rules=[("a.com", "/de/p/", "block")], labelled=labelled).collect()
+    assert {r["url"] for r in rows if r["verdict"] == "block"} == {*urls[:7], "http://b.com/x/p"}
+    assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_very_deep_paths_take_no_further_rounds(spark, monkeypatch):
+    writes, stored = [], url_templates.stored
+    monkeypatch.setattr(url_templates, "stored", lambda df, name: writes.append(name) or stored(df, name))
+    deep = "http://a.com/" + "/".join(f"s{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(500))
+    urls = [f"{deep}/{end}/{x}" for end in ("news", "casino") for x in "abcdefghijkl"]
+    pages = spark.createDataFrame([(i, url, "own") for i, url in enumerate(urls)], "page_id long, url string, segments string")
+    rows = url_templates.judge_urls(pages, rules=[]).collect()
+    assert all((r["verdict"] == "block") == ("casino" in r["url"]) and r["segments"] == "own" for r in rows)
+    assert len(writes) <= 6
