@@ -3,6 +3,7 @@ replayed batch all give the batch answer."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
+from salescope.plans import jobs
+from salescope.schema import PAYMENT_SCHEMA, SALES_SCHEMA
 from salescope.streaming import payments as P
 from salescope.streaming import sales as S
 
@@ -213,3 +216,27 @@ def test_sales_job_stopped_in_mid_write(spark, odd, monkeypatch, job):
             run(S.sales_stream(spark, landing, max_files_per_trigger=1), root, root + "/checkpoint")
     run(S.sales_stream(spark, landing, max_files_per_trigger=1), root, root + "/checkpoint")
     assert_same_rows(read(spark, root), sql, odd)
+
+
+# --- tables stored as a folder of part files, as Spark writes them -------------
+
+# Made up for these tests: sale 1 is corrected from 10 to 12, payment 1 is delivered twice.
+_FOLDER_SALES = [(i, dt.date(2024, 12, 1), "10:00:00", customer, "Male", 30, "Toys", 1, amount, 5.0, amount, 1,
+                  dt.datetime(2024, 12, loaded)) for i, customer, amount, loaded in
+                 [(1, 7, 10.0, 2), (1, 7, 12.0, 3), (2, 8, 20.0, 2)]]
+_FOLDER_PAYMENTS = [(i, 7, "S1", "card", amount, dt.datetime(2024, 12, 1, 10, paid), dt.datetime(2024, 12, 1, 11, received))
+                    for i, amount, paid, received in [(1, 10.0, 55, 0), (1, 10.0, 55, 30), (2, 5.0, 40, 0)]]
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark):
+    base = tempfile.mkdtemp(prefix="salescope-folders-")
+    for name, rows, schema in (("retail_sales", _FOLDER_SALES, SALES_SCHEMA),
+                               ("pos_transactions", _FOLDER_PAYMENTS, PAYMENT_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_customer_rfm_of_a_folder_table(spark, folder_tables):
+    rows = jobs.customer_rfm_incremental(spark, folder_tables).collect()
+    assert sorted((r.customer_id, r.frequency, r.monetary) for r in rows) == [(7, 1, 12.0), (8, 1, 20.0)]
