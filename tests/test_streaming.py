@@ -240,3 +240,8 @@ def folder_tables(spark):
 def test_customer_rfm_of_a_folder_table(spark, folder_tables):
     rows = jobs.customer_rfm_incremental(spark, folder_tables).collect()
     assert sorted((r.customer_id, r.frequency, r.monetary) for r in rows) == [(7, 1, 12.0), (8, 1, 20.0)]
+
+
+def test_current_monthly_of_a_folder_table(spark, folder_tables):
+    rows = jobs.sales_current_monthly_stream(spark, folder_tables).collect()
+    assert [tuple(r) for r in rows] == [("2024-12", 2, 32.0, 22.0)]
