@@ -245,3 +245,13 @@ def test_customer_rfm_of_a_folder_table(spark, folder_tables):
 def test_current_monthly_of_a_folder_table(spark, folder_tables):
     rows = jobs.sales_current_monthly_stream(spark, folder_tables).collect()
     assert [tuple(r) for r in rows] == [("2024-12", 2, 32.0, 22.0)]
+
+
+def test_ingest_of_a_folder_table(spark, folder_tables):
+    rows = jobs.pos_stream_ingest(spark, folder_tables).collect()
+    assert sorted((r.transaction_id, r.received_at.minute) for r in rows) == [(1, 0), (2, 0)]
+
+
+def test_customer_spend_of_a_folder_table(spark, folder_tables):
+    rows = jobs.pos_customer_running_spend(spark, folder_tables).collect()
+    assert [tuple(r) for r in rows] == [(7, 2, 15.0, dt.datetime(2024, 12, 1, 10, 40), dt.datetime(2024, 12, 1, 10, 55))]
