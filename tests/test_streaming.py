@@ -255,3 +255,8 @@ def test_ingest_of_a_folder_table(spark, folder_tables):
 def test_customer_spend_of_a_folder_table(spark, folder_tables):
     rows = jobs.pos_customer_running_spend(spark, folder_tables).collect()
     assert [tuple(r) for r in rows] == [(7, 2, 15.0, dt.datetime(2024, 12, 1, 10, 40), dt.datetime(2024, 12, 1, 10, 55))]
+
+
+def test_daily_store_revenue_of_a_folder_table(spark, folder_tables):
+    rows = jobs.pos_daily_store_revenue_stream(spark, folder_tables).collect()
+    assert [tuple(r) for r in rows] == [("S1", dt.date(2024, 12, 1), 2, 15.0)]
