@@ -265,3 +265,8 @@ def test_daily_store_revenue_of_a_folder_table(spark, folder_tables):
 def test_hourly_windows_of_a_folder_table(spark, folder_tables):
     rows = jobs.pos_hourly_windows(spark, folder_tables).collect()
     assert [tuple(r) for r in rows] == [("S1", dt.datetime(2024, 12, 1, 10), dt.datetime(2024, 12, 1, 11), 2, 15.0)]
+
+
+def test_late_arrivals_of_a_folder_table(spark, folder_tables):
+    rows = jobs.pos_late_arrivals(spark, folder_tables).collect()
+    assert [tuple(r) for r in rows] == [("S1", 2, 1, 0.5, 1200)]
